@@ -63,10 +63,11 @@ def with_position(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequenc
 
 
 def with_lookback(df: DataFrame, keys: Sequence[str], pos: str, value: str, length: int,
-                  out: str = "sequence", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  out: str = "sequence", block_rows: int = DEFAULT_BLOCK_ROWS, partial: bool = False) -> DataFrame:
     """Add ``out``: the ``length`` values at positions pos-length .. pos-1, in order.
 
-    Rows with ``pos < length`` get no row. Positions must be 0..n-1 without gaps (as from
+    Rows with ``pos < length`` get no row (with ``partial``, they keep their shorter window).
+    Positions must be 0..n-1 without gaps (as from
     ``with_position``). Each block of ``block_rows`` positions also receives a copy of the last
     ``length`` rows of the block before it, so every window is complete inside one block.
     """
@@ -81,7 +82,7 @@ def with_lookback(df: DataFrame, keys: Sequence[str], pos: str, value: str, leng
         df.withColumn("_lb_home", home)
         .withColumn("_lb_part", F.explode(copies))
         .withColumn(out, F.collect_list(F.col(value)).over(w))
-        .where((F.col("_lb_part") == F.col("_lb_home")) & (F.col(pos) >= length))
+        .where((F.col("_lb_part") == F.col("_lb_home")) & (F.lit(partial) | (F.col(pos) >= length)))
         .drop("_lb_home", "_lb_part")
     )
 

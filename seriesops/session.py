@@ -9,10 +9,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seriesops") -> SparkSession:
-    """A local session with the settings the library is tested with (UTC, AQE on, UI off)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seriesops",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the library is tested with (UTC, AQE on, UI off).
+
+    ``checkpoint_dir`` names the shared folder (``spark.checkpoint.dir``) for a session that
+    has none yet; a cluster names its own.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -49,3 +57,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's checkpoint directory at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its Arrow functions.
+
+    An installed package needs nothing. When it is imported from a source tree, it is zipped once
+    into the shared folder and added with ``addPyFile``, which Spark distributes to executors.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in root or "dist-packages" in root:
+        _SHIPPED.add(app)
+        return
+    try:
+        target_dir = shared_dir(spark)
+    except RuntimeError:
+        spec = importlib.util.find_spec("seriesops")
+        if spec is not None:
+            _SHIPPED.add(app)
+        return
+    if target_dir.startswith("file:"):
+        target_dir = target_dir[len("file:"):]
+    folder = os.path.join(target_dir, "seriesops", "pyfiles", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "seriesops.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

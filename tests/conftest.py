@@ -14,12 +14,11 @@ def data_dir(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="seriesops-tests")
+    folder = tempfile.mkdtemp(prefix="seriesops-tests-")
+    session = local_session(cores=8, shuffle_partitions=8, app="seriesops-tests", checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="seriesops-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder + "/rdd")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", folder))
     yield session
     session.stop()
 
