@@ -11,3 +11,8 @@ def path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path(data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A file-stream source for a table: a glob, which works whether the table is one file or a folder."""
+    return path(data_dir, name) + "*"
