@@ -25,18 +25,22 @@ WARNING_THRESHOLD = 0.1
 CRITICAL_THRESHOLD = 0.2
 MIN_SHARE = 1e-6
 APPROX_ACCURACY = 10_000
-_CONST = "_drift_all"
 
 
 def _usable(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def _keys_or_const(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Series keys; with none, a constant key so that the per-series joins stay equi-joins."""
+def _attach(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join per-series values onto rows by the series keys. With no keys there is one series and
+    ``other`` has one row: its columns become scalar subqueries, so no join is planned at all."""
     if keys:
-        return df, list(keys)
-    return df.withColumn(_CONST, F.lit(0)), [_CONST]
+        return df.join(other, keys, how)
+    cols = [c for c in other.columns]
+    out = df
+    for c in cols:
+        out = out.withColumn(c, other.select(c).scalar())
+    return out.where(F.col(cols[0]).isNotNull()) if how == "inner" else out
 
 
 def quantile_edges(values: DataFrame, keys: Sequence[str], value: str = "x", buckets: int = DEFAULT_BUCKETS,
@@ -70,7 +74,7 @@ def _in_range(x: Column, edges: Column) -> Column:
 def _side_counts(values: DataFrame, edges: DataFrame, keys: list[str], groups: list[str], value: str) -> tuple[DataFrame, DataFrame]:
     """In-range counts per (group, bucket) and per-group totals (all values, in range, out of range)."""
     x, e = F.col(value), F.col("edges")
-    joined = values.where(_usable(x)).join(edges, keys, "inner")
+    joined = _attach(values.where(_usable(x)), edges, keys)
     totals = joined.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_values"),
         F.sum(F.when(_in_range(x, e), 1).otherwise(0)).cast("long").alias("n_in_range"),
@@ -120,33 +124,27 @@ def psi_table(baseline: DataFrame, current: DataFrame, keys: Sequence[str], valu
     group whose series has baseline values, with ``psi``, ``n_baseline``, ``n_current`` and
     ``n_out_of_range`` (current values outside the outer baseline edges).
     """
-    baseline, keys_ = _keys_or_const(baseline, keys)
-    if not keys:
-        current = current.withColumn(_CONST, F.lit(0))
-    by = list(by)
+    keys, by = list(keys), list(by)
     if edges is None:
-        edges = quantile_edges(baseline, keys_, value, buckets, approx)
-    elif not keys:
-        edges = edges.withColumn(_CONST, F.lit(0))
-    b_counts, b_totals = _side_counts(baseline, edges, keys_, keys_, value)
-    c_counts, c_totals = _side_counts(current, edges, keys_, [*keys_, *by], value)
-    base = _shares(b_counts, b_totals, keys_).select(*keys_, "bucket", F.col("share").alias("b"))
-    cur = _shares(c_counts, c_totals, [*keys_, *by]).select(*keys_, *by, "bucket", F.col("share").alias("c"))
-    terms = cur.join(base, [*keys_, "bucket"], "inner").groupBy(*keys_, *by).agg(
+        edges = quantile_edges(baseline, keys, value, buckets, approx)
+    b_counts, b_totals = _side_counts(baseline, edges, keys, keys, value)
+    c_counts, c_totals = _side_counts(current, edges, keys, [*keys, *by], value)
+    base = _shares(b_counts, b_totals, keys).select(*keys, "bucket", F.col("share").alias("b"))
+    cur = _shares(c_counts, c_totals, [*keys, *by]).select(*keys, *by, "bucket", F.col("share").alias("c"))
+    terms = cur.join(base, [*keys, "bucket"], "inner").groupBy(*keys, *by).agg(
         F.sum((F.col("c") - F.col("b")) * F.ln(F.col("c") / F.col("b"))).alias("_psi")
     )
-    result = (
-        c_totals.join(b_totals.select(*keys_, F.col("n_values").alias("n_baseline")), keys_, "inner")
-        .join(terms, [*keys_, *by], "left")
+    with_base = _attach(c_totals, b_totals.select(*keys, F.col("n_values").alias("n_baseline")), keys)
+    return (
+        with_base.join(terms, [*keys, *by], "left")
         .select(
-            *keys_, *by,
+            *keys, *by,
             F.when(F.size("edges") < 2, F.lit(0.0)).otherwise(F.col("_psi")).alias("psi"),
             "n_baseline",
             F.col("n_values").alias("n_current"),
             (F.col("n_values") - F.col("n_in_range")).alias("n_out_of_range"),
         )
     )
-    return result if keys else result.drop(_CONST)
 
 
 def drift_status(psi: Column, warning: float = WARNING_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> Column:
