@@ -89,50 +89,66 @@ def init_weights(units: int, rng: np.random.Generator) -> list[np.ndarray]:
 
 
 def _layer_forward(x: np.ndarray, w: np.ndarray, r: np.ndarray, b: np.ndarray, keep_cache: bool):
-    """x: (B, L, d). Returns hidden states (B, L, u) and the cache for back-propagation."""
+    """x: (B, L, d). Returns hidden states (B, L, u) and the cache for back-propagation.
+
+    The input projection of every step is one matrix product ahead of the time loop; only the
+    recurrent product stays inside it.
+    """
     n, steps, _ = x.shape
     u = r.shape[0]
+    xw = (x.reshape(n * steps, -1) @ w).reshape(n, steps, 4 * u) + b
     h = np.zeros((n, u))
     c = np.zeros((n, u))
     hs = np.empty((n, steps, u))
-    cache = []
+    cache = None
+    if keep_cache:
+        cache = {name: np.empty((steps, n, u)) for name in ("h_prev", "c_prev", "i", "f", "g", "o", "tc")}
     for t in range(steps):
-        z = x[:, t, :] @ w + h @ r + b
+        z = xw[:, t, :] + h @ r
         i = _sigmoid(z[:, :u])
         f = _sigmoid(z[:, u:2 * u])
         g = np.tanh(z[:, 2 * u:3 * u])
         o = _sigmoid(z[:, 3 * u:])
         c_new = f * c + i * g
         tc = np.tanh(c_new)
-        h_new = o * tc
         if keep_cache:
-            cache.append((h, c, i, f, g, o, tc))
-        h, c = h_new, c_new
+            for name, value in (("h_prev", h), ("c_prev", c), ("i", i), ("f", f), ("g", g), ("o", o), ("tc", tc)):
+                cache[name][t] = value
+        h, c = o * tc, c_new
         hs[:, t, :] = h
     return hs, cache
 
 
 def _layer_backward(x: np.ndarray, w: np.ndarray, r: np.ndarray, cache, dhs: np.ndarray):
-    """dhs: gradient w.r.t. each step's hidden state (B, L, u). Returns dx, dw, dr, db."""
-    n, steps, _ = x.shape
+    """dhs: gradient w.r.t. each step's hidden state (B, L, u). Returns dx, dw, dr, db.
+
+    The loop only carries the recurrence; kernel gradients are summed over all steps with one
+    matrix product each after it.
+    """
+    n, steps, d = x.shape
     u = r.shape[0]
-    dw, dr, db = np.zeros_like(w), np.zeros_like(r), np.zeros(4 * u)
-    dx = np.empty_like(x)
+    dz_all = np.empty((steps, n, 4 * u))
     dh_next = np.zeros((n, u))
     dc_next = np.zeros((n, u))
+    rt = r.T
     for t in range(steps - 1, -1, -1):
-        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        i, f, g, o, tc = (cache[k][t] for k in ("i", "f", "g", "o", "tc"))
         dh = dhs[:, t, :] + dh_next
         do = dh * tc
         dc = dc_next + dh * o * (1.0 - tc * tc)
-        di, dg, df = dc * g, dc * i, dc * c_prev
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-        dw += x[:, t, :].T @ dz
-        dr += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dx[:, t, :] = dz @ w.T
-        dh_next = dz @ r.T
+        dz = dz_all[t]
+        dz[:, :u] = dc * g * i * (1 - i)
+        dz[:, u:2 * u] = dc * cache["c_prev"][t] * f * (1 - f)
+        dz[:, 2 * u:3 * u] = dc * i * (1 - g * g)
+        dz[:, 3 * u:] = do * o * (1 - o)
+        dh_next = dz @ rt
         dc_next = dc * f
+    flat_dz = dz_all.reshape(steps * n, 4 * u)
+    x_steps = np.transpose(x, (1, 0, 2)).reshape(steps * n, d)
+    dw = x_steps.T @ flat_dz
+    dr = cache["h_prev"].reshape(steps * n, u).T @ flat_dz
+    db = flat_dz.sum(axis=0)
+    dx = np.transpose((flat_dz @ w.T).reshape(steps, n, d), (1, 0, 2))
     return dx, dw, dr, db
 
 
