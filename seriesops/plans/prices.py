@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesops.functions.timecols import in_period
+from seriesops.functions.timecols import in_period, utc_month
 from seriesops.operators import risk, series
 from seriesops.plans.tables import path, table
 from seriesops.sources import bars as bars_src
@@ -135,6 +135,39 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_report(clean, KEYS)
 
 
+
+def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery quality per vendor and UTC month of landing, so that feeds can be compared and chased.
+
+    n_rows counts raw rows; n_invalid the rows quarantined; n_copies the exact re-deliveries (rows
+    beyond the first of a bar_id); n_superseded the valid records that lost to a later restatement
+    of the same bar; lateness is hours from bar start to landing, over distinct records.
+    """
+    raw = raw_bars(spark, data_dir).withColumn("month", utc_month("ingested_at"))
+    records = raw.dropDuplicates(["bar_id"])
+    valid = bars_src.valid_bars(records)
+    newest_first = Window.partitionBy(*bars_src.BAR_KEY).orderBy(F.col("ingested_at").desc(), F.col("bar_id").desc())
+    superseded = valid.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") > 1)
+    lateness = (F.unix_micros("ingested_at") - F.unix_micros("bar_ts")) / F.lit(3_600_000_000)
+    per_rows = raw.groupBy("vendor", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.when(bars_src.bar_reject_reason().isNotNull(), 1).otherwise(0)).cast("long").alias("n_invalid"),
+    )
+    per_records = records.groupBy("vendor", "month").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.avg(lateness).alias("avg_lateness_hours"),
+        F.max(lateness).alias("max_lateness_hours"),
+    )
+    per_superseded = superseded.groupBy("vendor", "month").agg(F.count(F.lit(1)).alias("n_superseded"))
+    return (
+        per_rows.join(per_records, ["vendor", "month"], "left")
+        .join(per_superseded, ["vendor", "month"], "left")
+        .select(
+            "vendor", "month", "n_rows", "n_invalid", (F.col("n_rows") - F.col("n_records")).alias("n_copies"),
+            F.coalesce("n_superseded", F.lit(0)).alias("n_superseded"), "avg_lateness_hours", "max_lateness_hours",
+        )
+    )
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # Each one states what the job of the same name returns; tests compare the two.
 
@@ -284,3 +317,32 @@ SELECT symbol, bar_interval, count(*) AS n_prices, min(bar_ts) AS first_ts, max(
        stddev_pop((close - prev) / prev) AS volatility, abs(min((close - peak) / peak)) AS max_drawdown
 FROM rets GROUP BY ALL
 """
+
+VENDOR_QUALITY_SQL = """
+WITH raw AS (SELECT *, date_trunc('month', ingested_at AT TIME ZONE 'UTC')::DATE AS month FROM bars),
+rec AS (SELECT DISTINCT ON (bar_id) * FROM raw ORDER BY bar_id),
+valid AS (
+  SELECT * FROM rec WHERE symbol IS NOT NULL AND bar_interval IS NOT NULL AND bar_ts IS NOT NULL
+    AND close IS NOT NULL AND NOT isnan(close) AND close > 0
+),
+sup AS (
+  SELECT vendor, month, count(*) AS n_superseded FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, bar_interval, bar_ts ORDER BY ingested_at DESC, bar_id DESC) AS rk
+    FROM valid) WHERE rk > 1 GROUP BY ALL
+),
+r AS (
+  SELECT vendor, month, count(*) AS n_rows,
+         count(*) FILTER (WHERE symbol IS NULL OR bar_interval IS NULL OR bar_ts IS NULL OR close IS NULL
+                                OR isnan(close) OR close <= 0) AS n_invalid
+  FROM raw GROUP BY ALL
+),
+c AS (
+  SELECT vendor, month, count(*) AS n_records,
+         avg((epoch_us(ingested_at) - epoch_us(bar_ts)) / 3600000000.0) AS avg_lateness_hours,
+         max((epoch_us(ingested_at) - epoch_us(bar_ts)) / 3600000000.0) AS max_lateness_hours
+  FROM rec GROUP BY ALL
+)
+SELECT r.vendor, r.month, r.n_rows, r.n_invalid, r.n_rows - c.n_records AS n_copies,
+       coalesce(sup.n_superseded, 0) AS n_superseded, c.avg_lateness_hours, c.max_lateness_hours
+FROM r LEFT JOIN c USING (vendor, month) LEFT JOIN sup USING (vendor, month)
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("volatility", prices.volatility, prices.VOLATILITY_SQL),
     ("max_drawdown", prices.max_drawdown, prices.MAX_DRAWDOWN_SQL),
     ("risk_report", prices.risk_report, prices.RISK_REPORT_SQL),
+    ("vendor_quality", prices.vendor_quality, prices.VENDOR_QUALITY_SQL),
 ]
 
 
