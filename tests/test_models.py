@@ -67,6 +67,8 @@ def test_prediction_matches_step_by_step_reference(spark):
     windows = spark.createDataFrame([(1, [0.1, 0.5, 0.2, 0.9]), (1, [0.0, 0.0, 1.0, 1.0]), (1, [0.3, 0.3, 0.3])],
                                     "model_version_id bigint, sequence array<double>")
     got = forecast.predict_windows(windows, versions.where("weights is not null"), "model_version_id").collect()
+    assert forecast.predict_windows(windows, versions.where("weights is not null"), "model_version_id",
+                                    limit=0).orderBy("sequence").collect() == sorted(got, key=lambda r: r.sequence)
     for row in got:
         if len(row.sequence) == 4:
             assert row.prediction == pytest.approx(brute_predict(good, 3, row.sequence), abs=1e-5)
@@ -122,7 +124,7 @@ def test_request_errors_and_versions_as_of_arrival(spark):
     assert [r.error for r in by[8]] == ["bad_body"]
     assert [r.error for r in by[4]] == ["empty"]
     assert [r.error for r in by[5]] == ["no_model"] and by[5][0].model_version is None
-    assert by[7][0].error is None and by[7][0].prediction is None or math.isnan(by[7][0].prediction)
+    assert by[7][0].error is None and math.isnan(by[7][0].prediction)
     assert by[9][0].model_version == 1 and by[9][0].error is None
 
 
