@@ -148,4 +148,6 @@ def test_training_history_and_kept_epoch(spark):
         assert len(kept) == 1 and kept[0].val_loss == min(r.val_loss for r in h if r.val_loss is not None)
     again, _ = forecast.train_models(windows, ["k"], cfg)
     assert {r.k: r.weights for r in again.collect()} == {k: r.weights for k, r in m.items()}
+    one_at_a_time, _ = forecast.train_models(windows, ["k"], cfg, max_state_floats=lstm.n_params(4) * 3)
+    assert {r.k: r.weights for r in one_at_a_time.collect()} == {k: r.weights for k, r in m.items()}
     _ = rng
