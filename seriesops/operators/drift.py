@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 10
@@ -25,6 +25,7 @@ WARNING_THRESHOLD = 0.1
 CRITICAL_THRESHOLD = 0.2
 MIN_SHARE = 1e-6
 APPROX_ACCURACY = 10_000
+IN_GROUP_LIMIT = 1_000_000
 
 
 def _usable(x: Column) -> Column:
@@ -43,22 +44,82 @@ def _attach(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
     return out.where(F.col(cols[0]).isNotNull()) if how == "inner" else out
 
 
+def ranked_values(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Usable values with their exact 0-based rank within their series, without grouping a series.
+
+    Values are range-partitioned and sorted by (keys, value), so a large series spans many
+    partitions. Each partition numbers its rows; a small table of per-partition counts gives every
+    (series, partition) the number of that series' rows in earlier partitions.
+    """
+    keys = list(keys)
+    x = values.where(_usable(F.col(value))).select(*keys, F.col(value).alias("_x"))
+    ordered = (
+        x.repartitionByRange(*keys, "_x").sortWithinPartitions(*keys, "_x")
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id())
+    )
+    blocks = ordered.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_rid").alias("_r0"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    return ordered.join(offsets, [*keys, "_pid"], "inner").select(
+        *keys, "_x", (F.col("_off") + F.col("_rid") - F.col("_r0")).alias("_rank")
+    )
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Per series: (_qk, _q), the index and value of each probability's quantile, interpolated linearly between the order statistics
+    around position p * (n - 1), computed from exact ranks (``ranked_values``)."""
+    keys = list(keys)
+    ranked = ranked_values(values, keys, value)
+    sizes = values.where(_usable(F.col(value))).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = F.array(*[F.struct(F.lit(k).alias("i"), F.lit(float(p)).alias("p")) for k, p in enumerate(probs)])
+    pos = sizes.select(*keys, "_n", F.explode(wanted).alias("_kp")).select(
+        *keys, F.col("_kp.i").alias("_qk"), (F.col("_kp.p") * (F.col("_n") - 1)).alias("_h"), "_n"
+    ).withColumn("_lo", F.floor("_h").cast("long")).withColumn(
+        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
+    )
+    ranks = pos.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
+    picked = ranked.join(ranks, [*keys, "_rank"], "left_semi").groupBy(*keys, "_rank").agg(F.first("_x").alias("_v"))
+    lo = picked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    frac = F.col("_h") - F.col("_lo")
+    q = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
+    return pos.join(lo, [*keys, "_lo"], "inner").join(hi, [*keys, "_hi"], "inner").select(
+        *keys, F.col("_qk").alias("_qk"), q.alias("_q"))
+
+
+def largest_group(values: DataFrame, keys: Sequence[str], value: str) -> int:
+    """Number of usable values in the largest series (one small aggregate)."""
+    counts = values.where(_usable(F.col(value))).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return int(counts.agg(F.max("_n").alias("m")).first()["m"] or 0)
+
+
 def quantile_edges(values: DataFrame, keys: Sequence[str], value: str = "x", buckets: int = DEFAULT_BUCKETS,
-                   approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                   approx: bool = False, accuracy: int = APPROX_ACCURACY, method: str = "auto",
+                   in_group_limit: int = IN_GROUP_LIMIT) -> DataFrame:
     """Per series: ``edges``, the distinct sorted quantiles at probabilities k / buckets.
 
-    NaN and null values are dropped first. Groups without values give no row.
+    NaN and null values are dropped first. Groups without values give no row. ``method``:
+    'ranked' (exact, distributed by value ranges, any series size), 'in_group' (exact with
+    ``percentile``, which holds one series' distinct values in one task), or 'auto': 'in_group'
+    after checking that the largest series has at most ``in_group_limit`` values, 'ranked'
+    beyond it. ``approx=True`` uses the ``percentile_approx`` sketch instead.
     """
     if buckets < 2:
         raise ValueError("buckets must be at least 2")
     probs = [k / buckets for k in range(buckets + 1)]
     x = F.col(value)
-    q = F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, probs)
-    return (
-        values.where(_usable(x))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.array_distinct(q.cast("array<double>"))).alias("edges"))
-    )
+    if method == "auto" and not approx:
+        method = "in_group" if largest_group(values, keys, value) <= in_group_limit else "ranked"
+    if approx or method == "in_group":
+        q = F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, probs)
+        return (
+            values.where(_usable(x))
+            .groupBy(*keys)
+            .agg(F.array_sort(F.array_distinct(q.cast("array<double>"))).alias("edges"))
+        )
+    qs = exact_quantiles(values, keys, value, probs)
+    return qs.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.collect_list("_q"))).alias("edges"))
 
 
 def _bin(x: Column, edges: Column) -> Column:

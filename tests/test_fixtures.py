@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from seriesops.functions.text import numbers
 from seriesops.operators import answers, drift, forecast, retrieval, risk, series
+from seriesops.plans import prices
 from seriesops.sources import sequences
+from tests.conftest import data_dir
 
 KEYS = ["k"]
 
@@ -138,6 +140,21 @@ def test_edges_keep_distinct_quantiles_and_nan_is_dropped(spark):
     assert edges == sorted(set(edges)) and edges[0] == 1.0 and edges[-1] == 2.0
 
 
+def test_ranked_and_in_group_edges_agree(spark):
+    clean = prices.clean_bars(spark, data_dir("odd"))
+    vals = clean.select("symbol", "bar_interval", F.col("close").alias("x"))
+    ranked = {(r.symbol, r.bar_interval): r.edges for r in
+              drift.quantile_edges(vals, ["symbol", "bar_interval"], "x", method="ranked").collect()}
+    grouped = {(r.symbol, r.bar_interval): r.edges for r in
+               drift.quantile_edges(vals, ["symbol", "bar_interval"], "x", method="in_group").collect()}
+    assert ranked.keys() == grouped.keys()
+    for key, edges in ranked.items():
+        assert edges == pytest.approx(grouped[key], rel=1e-12)
+    single = drift.quantile_edges(vals.drop("symbol", "bar_interval"), [], "x", method="ranked").collect()[0].edges
+    assert single == pytest.approx(drift.quantile_edges(vals.drop("symbol", "bar_interval"), [], "x",
+                                                        method="in_group").collect()[0].edges, rel=1e-12)
+
+
 def test_detect_drift_fails_on_a_feature_without_values(spark):
     base = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     cur = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0)], "a double, b double")
