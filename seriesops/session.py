@@ -68,44 +68,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that run its Arrow functions.
+    """Make this package's Arrow functions runnable by Python workers that cannot import it.
 
-    An installed package needs nothing. When it is imported from a source tree, it is zipped once
-    into the shared folder and added with ``addPyFile``, which Spark distributes to executors.
+    An installed package needs nothing. Otherwise its functions are pickled by value (cloudpickle),
+    so tasks carry the code they run; values broadcast to them are plain tuples and arrays.
     """
-    import importlib.util
     import os
-    import zipfile
 
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
+    from pyspark import cloudpickle
+
+    import seriesops
+
+    root = os.path.dirname(os.path.abspath(seriesops.__file__))
     if "site-packages" in root or "dist-packages" in root:
-        _SHIPPED.add(app)
-        return
-    try:
-        target_dir = shared_dir(spark)
-    except RuntimeError:
-        spec = importlib.util.find_spec("seriesops")
-        if spec is not None:
-            _SHIPPED.add(app)
         return
-    if target_dir.startswith("file:"):
-        target_dir = target_dir[len("file:"):]
-    folder = os.path.join(target_dir, "seriesops", "pyfiles", uuid.uuid4().hex)
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "seriesops.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(seriesops)
