@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from seriesops.operators import forecast, lstm, registry
 from seriesops.plans.models import score_requests
