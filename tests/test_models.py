@@ -128,7 +128,6 @@ def test_request_errors_and_versions_as_of_arrival(spark):
 
 
 def test_training_history_and_kept_epoch(spark):
-    rng = np.random.default_rng(0)
     rows = []
     for key in ("a", "b"):
         series = 0.5 + 0.3 * np.sin(np.arange(80) / 5.0 + (key == "b"))
@@ -149,4 +148,3 @@ def test_training_history_and_kept_epoch(spark):
     assert {r.k: r.weights for r in again.collect()} == {k: r.weights for k, r in m.items()}
     one_at_a_time, _ = forecast.train_models(windows, ["k"], cfg, max_state_floats=lstm.n_params(4) * 3)
     assert {r.k: r.weights for r in one_at_a_time.collect()} == {k: r.weights for k, r in m.items()}
-    _ = rng
