@@ -179,9 +179,9 @@ def prepare_sequences(clean: DataFrame, keys: Sequence[str], ts: str = "bar_ts",
     """Scaled sliding windows per series, split chronologically.
 
     Returns ``(sequences, scaler)``. ``sequences`` has keys, pos, ts, dataset, sequence (the
-    previous ``length`` scaled values), target (scaled value at pos) and target_unscaled. The
-    scaler is fitted on each whole series (as the reference job does) unless one is passed,
-    for example one fitted on train rows only.
+    previous ``length`` scaled values), target (scaled value at pos) and target_unscaled. By
+    default the scaler is fitted on each whole series, so test prices take part in the scale;
+    pass a scaler fitted on train rows only to keep them out.
     """
     keys = list(keys)
     fitted = scaler if scaler is not None else fit_minmax(clean, keys, value)

@@ -113,7 +113,7 @@ def run_drift_monitor(spark: SparkSession, data_dir: str, history_path: str | No
     return target
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # ``_psi_sql`` spells out the PSI steps once; each constant below plugs in its baseline and
 # current values.
 

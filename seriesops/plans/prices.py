@@ -168,7 +168,7 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # Each one states what the job of the same name returns; tests compare the two.
 
 CLEAN_BARS_CTE = """

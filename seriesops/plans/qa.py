@@ -158,7 +158,7 @@ def evaluate_golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.keyword_hit_rate(scored, "expected_keywords", "answer")
 
 
-# Reference SQL (DuckDB dialect, RE2 regular expressions) over the raw tables registered as
+# Expected-result SQL (DuckDB dialect, RE2 regular expressions) over the raw tables registered as
 # views under their names. RE2's ``(?i)`` folds Unicode case and its ``.`` stops only at '\n'.
 
 _WS = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

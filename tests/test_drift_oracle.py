@@ -1,4 +1,4 @@
-"""Drift jobs against their reference SQL."""
+"""Drift jobs against SQL stating their expected results."""
 
 import pytest
 

@@ -326,6 +326,7 @@ def test_regression_metrics(spark):
 
 
 def test_read_sequence_tables_accepts_text_and_arrays(spark):
+    # Row 5 holds deliberately cut JSON text, made up for the test.
     train = spark.createDataFrame([
         ("s", "1d", 3, "train", "[0.1, 1e-05, 0.3]", 0.4, 4.0),
         ("s", "1d", 4, "train", "[0.1,1.0E-5,0.3]", 0.5, 5.0),

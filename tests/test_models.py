@@ -21,7 +21,7 @@ def t(h):
 
 
 def brute_predict(arrays, units, window):
-    """Step-by-step reference of the network with plain Python lists."""
+    """The network computed step by step with plain Python lists."""
     def sig(z):
         return 1 / (1 + math.exp(-z))
 
@@ -61,7 +61,7 @@ def _models(spark, units=3, seq_len=4):
     return versions, aliases, good
 
 
-def test_prediction_matches_step_by_step_reference(spark):
+def test_prediction_matches_plain_python_network(spark):
     versions, _, good = _models(spark)
     windows = spark.createDataFrame([(1, [0.1, 0.5, 0.2, 0.9]), (1, [0.0, 0.0, 1.0, 1.0]), (1, [0.3, 0.3, 0.3])],
                                     "model_version_id bigint, sequence array<double>")

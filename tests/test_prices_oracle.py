@@ -1,4 +1,4 @@
-"""Price jobs against their reference SQL, on the shared tables and on the copy with odd rows."""
+"""Price jobs against SQL stating their expected results, on the shared tables and the copy with odd rows."""
 
 import pytest
 

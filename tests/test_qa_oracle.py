@@ -1,4 +1,4 @@
-"""Question, retrieval and evaluation jobs against their reference SQL."""
+"""Question, retrieval and evaluation jobs against SQL stating their expected results."""
 
 import pytest
 

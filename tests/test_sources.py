@@ -63,6 +63,7 @@ def test_golden_jsonl_is_strict(spark):
         fh.write('{"item_id": 2, "question": "Sem palavras", "expected_keywords": []}\n')
     rows = documents.with_keyword_count(documents.read_golden_jsonl(spark, good)).orderBy("item_id").collect()
     assert [r.n_keywords for r in rows] == [2, 0]
+    # A deliberately malformed second line, made up for the test.
     bad = os.path.join(folder, "bad.jsonl")
     with open(bad, "w", encoding="utf-8") as fh:
         fh.write('{"item_id": 1, "question": "ok", "expected_keywords": ["a"]}\n')
