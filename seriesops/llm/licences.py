@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesops.llm.words import ALPHANUMERIC, TextBlock, split_words, text_blocks
+from seriesops.llm.words import ALPHANUMERIC, TextBlock, lower_ascii, split_words, text_blocks
 from seriesops.plans.tables import table
 from seriesops.session import ship_package
 
@@ -187,7 +187,7 @@ def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("covered", pa.float64()), ("phrase", pa.bool_())]))
         for batch in batches:
-            for rows, block in text_blocks(batch, "text", ALPHANUMERIC, lower=True):
+            for rows, block in text_blocks(batch, "text", ALPHANUMERIC, lower=lower_ascii):
                 found = scanner.scan(block)
                 spans = [[dict(zip(("label", "start", "end", "covered", "phrase"), s)) for s in found.get(i, ())] for i in range(rows.num_rows)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(block.first)), pa.array(spans, kind)], ["id", "n_words", "spans"])

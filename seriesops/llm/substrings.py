@@ -28,6 +28,8 @@ WINDOW = 13
 MINIMISER = 3
 #: Windows in one packed string at most: their flags fit a long.
 PACKED = 60
+#: Text whose strings are packed together: more of it compresses better.
+PACKED_BYTES = 8 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -65,7 +67,7 @@ def packed_runs(block: TextBlock, words: np.ndarray, window: int) -> tuple[np.nd
 def _runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
     """Of each block of texts: block, then first word, windows, bucket, hash and document of its packed strings."""
     for batch in batches:
-        for rows, block in text_blocks(batch, "text", SPACED):
+        for rows, block in text_blocks(batch, "text", SPACED, most=PACKED_BYTES):
             words = block.hashes()
             start, length, least = packed_runs(block, words, window)
             if len(start):

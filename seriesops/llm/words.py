@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+#: Text that is worked on at once: its arrays stay in the processor's cache.
+BLOCK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
@@ -28,6 +29,18 @@ ALPHANUMERIC = word_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    return LOWER[data]
+
+
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """A-Z and the capitals of Western European languages in lower case."""
+    out = LOWER[data]
+    at = np.flatnonzero(data[:-1] == 0xC3) + 1
+    out[at[(data[at] >= 0x80) & (data[at] <= 0x9E) & (data[at] != 0x97)]] += 32
+    return out
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """64-bit values with every input bit spread over all output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -35,10 +48,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base ** 0 to base ** n at least, kept from one call to the next."""
+    if len(_POWERS.get(base, ())) <= n:
+        out = np.full(n + 1, base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS[base]
 
 
 _CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
@@ -94,7 +113,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Tex
 
 
 def text_blocks(
-    batch: pa.RecordBatch, column: str, table: np.ndarray, lower: bool = False, most: int = BLOCK_BYTES
+    batch: pa.RecordBatch, column: str, table: np.ndarray, lower: Callable[[np.ndarray], np.ndarray] | None = None, most: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """Cut a batch into runs of rows of about ``most`` bytes of text (one row at least), split into words."""
     data, offsets = column_bytes(batch.column(column))
@@ -102,5 +121,5 @@ def text_blocks(
     while row < batch.num_rows:
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
         own = data[offsets[row] : offsets[to]]
-        yield batch.slice(row, to - row), split_words(LOWER[own] if lower else own, offsets[row : to + 1] - offsets[row], table)
+        yield batch.slice(row, to - row), split_words(lower(own) if lower else own, offsets[row : to + 1] - offsets[row], table)
         row = to
