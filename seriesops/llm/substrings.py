@@ -25,11 +25,11 @@ from seriesops.plans.tables import table
 from seriesops.session import ship_package
 
 WINDOW = 13
-MINIMISER = 3
+MINIMISER = 2
 #: Windows in one packed string at most: their flags fit a long.
 PACKED = 60
 #: Text whose strings are packed together: more of it compresses better.
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 24 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -67,7 +67,7 @@ def packed_runs(block: TextBlock, words: np.ndarray, window: int) -> tuple[np.nd
 def _runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
     """Of each block of texts: block, then first word, windows, bucket, hash and document of its packed strings."""
     for batch in batches:
-        for rows, block in text_blocks(batch, "text", SPACED, most=PACKED_BYTES):
+        for rows, block in text_blocks(batch, "text", SPACED):
             words = block.hashes()
             start, length, least = packed_runs(block, words, window)
             if len(start):
@@ -82,24 +82,40 @@ def _first_word(block: TextBlock, start: np.ndarray) -> np.ndarray:
 
 
 def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each bucket a block's distinct strings, with the smallest document of each and whether it has others."""
+    """For each bucket the distinct strings of each block, with the smallest document of each and whether it has others."""
     space = bytes(32 if b in b"\t\n\x0b\x0c\r" else b for b in range(256))
-    press = zstandard.ZstdCompressor(level=3)
+    press = zstandard.ZstdCompressor(level=6)
+    held: list[tuple] = []
+    size = 0
+
+    def flush() -> pa.RecordBatch:
+        bucket, ids, several = (np.concatenate(x) for x in list(zip(*held))[:3])
+        strings = [x for one in held for x in one[3]]
+        order = np.argsort(bucket, kind="stable")
+        edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)).tolist() + [len(order)]
+        packed = []
+        for a, b in zip(edges, edges[1:]):
+            own = order[a:b]
+            packed.append(press.compress(b"".join([np.int64(b - a).tobytes(), np.diff(ids[own], prepend=0).tobytes(), several[own].tobytes(), b"\n".join([strings[i] for i in own.tolist()])])))
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges[:-1]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
+
     for block, start, length, bucket, whole, ids in _runs(batches, window, buckets):
         order = np.lexsort((ids, whole))
         first = np.flatnonzero(np.append(True, np.diff(whole[order]) != 0))
         several = (ids[order][first] != ids[order][np.append(first[1:], len(order)) - 1]).astype(np.uint8)
         own = order[first]
-        by = np.lexsort((own, bucket[own]))
+        by = np.argsort(own)
         own, several = own[by], several[by]
         text = block.data.tobytes().translate(space)
         strings = [text[a:b] for a, b in zip(block.starts[start[own]].tolist(), block.ends[start[own] + length[own] + window - 2].tolist())]
-        edges = np.flatnonzero(np.append(True, np.diff(bucket[own]) != 0)).tolist() + [len(own)]
-        packed = [
-            press.compress(b"".join([np.int64(b - a).tobytes(), np.diff(ids[own[a:b]], prepend=0).tobytes(), several[a:b].tobytes(), b"\n".join(strings[a:b])]))
-            for a, b in zip(edges, edges[1:])
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(bucket[own[edges[:-1]]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
+        held.append((bucket[own], ids[own], several, strings))
+        size += len(text)
+        if size >= PACKED_BYTES:
+            yield flush()
+            size = 0
+    if held:
+        yield flush()
 
 
 def _places(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
