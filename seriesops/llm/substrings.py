@@ -209,6 +209,14 @@ def without_windows(text: bytes, start: np.ndarray, windows: np.ndarray, window:
     return len(words), int(len(words) - kept.sum()), b" ".join(compress(words, kept.tolist()))
 
 
+def _press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts packed for the way to their repeated windows, the only time that whole texts are shuffled."""
+    press = zstandard.ZstdCompressor(level=6)
+    for batch in batches:
+        texts = [press.compress(x.as_buffer()) if x.is_valid else None for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["id", "text"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = batch.column(2)
@@ -216,7 +224,7 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         start, windows = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
         for at in range(0, batch.num_rows, 500):
             rows = range(at, min(at + 500, batch.num_rows))
-            texts = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in batch.column(1).slice(at, len(rows))]
+            texts = [zstandard.ZstdDecompressor().decompress(x.as_py()) if x.is_valid else b"" for x in batch.column(1).slice(at, len(rows))]
             found = [without_windows(t, start[ends[i] : ends[i + 1]], windows[ends[i] : ends[i + 1]], window) for t, i in zip(texts, rows)]
             n_words, n_removed, kept = zip(*found)
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "text"])
@@ -232,7 +240,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     ship_package(docs.sparkSession)
     found = repeated_passages(docs, id_col, text_col, window).withColumnRenamed("id", "found_id")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_press, "id long, text binary")
     joined = texts.join(found, F.col("id") == F.col("found_id"), "left")
     none = F.expr("cast(array() as array<struct<start: int, windows: bigint>>)")
     return joined.select("id", "text", F.coalesce("places", none).alias("places")).mapInArrow(
