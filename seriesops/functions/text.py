@@ -91,7 +91,7 @@ def numbers(text: Column) -> Column:
     words = F.split(F.translate(F.coalesce(text, F.lit("")), ",", "."), WHITESPACE_CLASS + "+")
     stripped = F.transform(words, lambda w: F.btrim(w, F.lit(NUMBER_STRIP)))
     kept = F.filter(stripped, lambda w: w.rlike(NUMBER_PATTERN))
-    return F.transform(kept, lambda w: F.regexp_replace(w, "_", "").try_cast("double"))
+    return F.transform(kept, lambda w: F.regexp_replace(w, "_|^[+-](?=(?i:nan)$)", "").try_cast("double"))
 
 
 def contains_any(text: Column, needles: list[str]) -> Column:

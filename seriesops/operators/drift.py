@@ -171,6 +171,8 @@ def bucket_shares(baseline: DataFrame, current: DataFrame, keys: Sequence[str],
     parts = []
     for side, frame in (("baseline", baseline), ("current", current)):
         counts, totals = _side_counts(frame, edges, keys, keys, value)
+        # A series that has no values on this side still has its buckets, all of them empty.
+        totals = edges.join(totals.drop("edges"), keys, "left")
         parts.append(_shares(counts, totals, keys).withColumn("side", F.lit(side)))
     return parts[0].unionByName(parts[1]).select(*keys, "side", F.col("bucket").cast("int"), "n", "share")
 

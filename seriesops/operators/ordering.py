@@ -81,6 +81,8 @@ def with_lookback(df: DataFrame, keys: Sequence[str], pos: str, value: str, leng
     return (
         df.withColumn("_lb_home", home)
         .withColumn("_lb_part", F.explode(copies))
+        # Rows may come partitioned by series alone, which would leave a long series in one task.
+        .repartition(*keys, "_lb_part")
         .withColumn(out, F.collect_list(F.col(value)).over(w))
         .where((F.col("_lb_part") == F.col("_lb_home")) & (F.lit(partial) | (F.col(pos) >= length)))
         .drop("_lb_home", "_lb_part")

@@ -166,7 +166,9 @@ QUANTILE_EDGES_SQL = _psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"]
 BUCKET_SHARES_SQL = _psi_sql(
     _DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [],
     "SELECT symbol, 'baseline' AS side, bucket::INT AS bucket, n, b AS share FROM bs "
-    "UNION ALL SELECT symbol, 'current', bucket::INT, n, c FROM cs",
+    "UNION ALL SELECT symbol, 'current', bucket::INT, coalesce(cb.n, 0), "
+    "greatest(coalesce(cb.n, 0) / greatest(coalesce(ct.nc_in, 0), 1), 1e-6) "
+    "FROM bins LEFT JOIN ct USING (symbol) LEFT JOIN cb USING (symbol, bucket)",
 )
 
 PSI_SQL = _psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [], "SELECT symbol, psi FROM st")

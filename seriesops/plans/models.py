@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesops.functions.text import NUMBER_PATTERN
 from seriesops.operators import forecast, lstm, registry, series
 from seriesops.operators.ordering import with_lookback, with_position, with_previous
 from seriesops.plans import prices
@@ -48,11 +49,15 @@ def parse_body(body: str = "body"):
     """(bad, windows): whether a request body is malformed, and its windows as arrays of doubles.
 
     Items may be JSON numbers (NaN and Infinity included) or numeric strings; anything else,
-    unreadable JSON or a missing ``sequences`` list makes the body bad.
+    unreadable JSON, text after the JSON object or a missing ``sequences`` list makes the body bad.
     """
-    parsed = F.from_json(F.col(body), REQUEST_BODY_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    # Read as the only item of a list, so that nothing can follow it unseen.
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{REQUEST_BODY_SCHEMA}>",
+                         {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     seqs = parsed["sequences"]
-    windows = F.transform(seqs, lambda w: F.transform(w, lambda v: F.translate(v, '"', "").try_cast("double")))
+    number = lambda v: F.when(F.trim(v).rlike(NUMBER_PATTERN), v.try_cast("double"))
+    windows = F.transform(seqs, lambda w: F.transform(w, lambda v: number(F.translate(v, '"', ""))))
     bad = (
         F.col(body).isNull() | parsed.isNull() | seqs.isNull()
         | F.exists(seqs, lambda w: w.isNull() | F.exists(w, lambda v: v.isNull()))

@@ -25,7 +25,7 @@ def write_sequence_tables(seqs: DataFrame, out_dir: str, as_json: bool = True,
     paths = {}
     for name in ("train", "test"):
         target = f"{out_dir}/{name}_set"
-        stamped.where(F.col("dataset") == name).write.mode("overwrite").option("overwriteSchema", "true").parquet(target)
+        stamped.where(F.col("dataset") == name).write.mode("overwrite").parquet(target)
         paths[name] = target
     if snapshot:
         snap = f"{out_dir}/snapshots"

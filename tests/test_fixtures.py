@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesops.functions.text import numbers
-from seriesops.operators import answers, drift, forecast, retrieval, risk, series
+from seriesops.operators import answers, drift, forecast, ordering, retrieval, risk, series
 from seriesops.plans import prices
 from seriesops.sources import sequences
 from tests.conftest import data_dir
@@ -28,16 +28,16 @@ def values_frame(spark, vals, key="a"):
 
 def test_unsorted_prices_are_ordered_and_scaled(spark):
     df = spark.createDataFrame(
-        [("a", day(2), "30"), ("a", day(0), "10"), ("a", day(1), "20"), ("a", day(3), None),
-         ("a", day(4), "NaN"), ("a", day(5), "n/a")],
+        [("a", day(7), "6.5"), ("a", day(1), None), ("a", day(3), "4"), ("a", day(9), "closed"), ("a", day(4), "NaN"),
+         ("a", day(2), "14"), ("a", day(8), "9")],
         "k string, ts timestamp, x string",
     )
     clean = series.clean_series(df, "x")
     ordered = series.order_series(clean, KEYS, "ts")
     scaled = series.minmax_scale(ordered, KEYS, "x").orderBy("pos").collect()
-    assert [r.x for r in scaled] == [10.0, 20.0, 30.0]
-    assert [r.pos for r in scaled] == [0, 1, 2]
-    assert [r.scaled for r in scaled] == [0.0, 0.5, 1.0]
+    assert [r.x for r in scaled] == [14.0, 4.0, 6.5, 9.0]
+    assert [r.pos for r in scaled] == [0, 1, 2, 3]
+    assert [r.scaled for r in scaled] == [1.0, 0.0, 0.25, 0.5]
 
 
 def test_constant_series_scales_to_zero_and_restores(spark):
@@ -55,15 +55,15 @@ def _windows(spark, vals, length, ratio):
 
 
 def test_windows_and_labels(spark):
-    df = series.order_series(values_frame(spark, [0.1, 0.2, 0.3, 0.4, 0.5]), KEYS, "ts")
-    rows = series.rolling_sequences(df, KEYS, "pos", "x", 3).orderBy("pos").collect()
-    assert [r.sequence for r in rows] == [[0.1, 0.2, 0.3], [0.2, 0.3, 0.4]]
-    assert [r.x for r in rows] == [0.4, 0.5]
+    df = series.order_series(values_frame(spark, [7, 1, 8, 2, 9]), KEYS, "ts")
+    rows = series.rolling_sequences(df, KEYS, "pos", "x", 2).orderBy("pos").collect()
+    assert [r.sequence for r in rows] == [[7, 1], [1, 8], [8, 2]]
+    assert [r.x for r in rows] == [8, 2, 9]
 
 
 def test_split_counts_follow_double_ratio(spark):
-    rows = _windows(spark, [0.1, 0.2, 0.3, 0.4, 0.5], 3, 0.6)
-    assert [r.dataset for r in rows] == ["train", "test"]
+    rows = _windows(spark, [7, 1, 8, 2, 9, 3], 2, 0.5)
+    assert [r.dataset for r in rows] == ["train", "train", "test", "test"]
     rows = _windows(spark, list(range(1, 94)), 3, 0.7)
     assert sum(r.dataset == "train" for r in rows) == 62
     assert sum(r.dataset == "test" for r in rows) == 28
@@ -352,3 +352,33 @@ def test_sequence_changes(spark):
                                    ("s", "1d", 4, "test", [4.0], 0.8, 8.0, day(4))], schema)
     got = sorted((r.pos, r.change_type, r.dataset) for r in sequences.sequence_changes(before, after).collect())
     assert got == [(2, "update_after", "train"), (2, "update_before", "test"), (3, "delete", "test"), (4, "insert", "test")]
+
+
+def test_signed_nan_is_a_number(spark):
+    row = spark.createDataFrame([("-nan +NaN -2",)], "t string").select(numbers(F.col("t")).alias("n")).first()
+    assert [str(x) for x in row.n] == ["nan", "nan", "-2.0"]
+
+
+def test_text_after_a_request_and_letters_after_a_number_are_bad(spark):
+    from seriesops.plans.models import parse_body
+
+    bodies = ['{"sequences": [[1, "2.5", NaN]]}', '{"sequences": [[1]]} x', '{"sequences": [["1d"]]}', '{"sequences": [[1]]}, {}', '{"sequences": []}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    assert [r.bad for r in df.select("i", parse_body()[0].alias("bad")).orderBy("i").collect()] == [False, True, True, True, False]
+
+
+def test_a_series_without_current_values_keeps_its_empty_buckets(spark):
+    base = values_frame(spark, range(20))
+    rows = drift.bucket_shares(base, base.where("false"), KEYS).where("side = 'current'").collect()
+    assert len(rows) == 10 and all(r.n == 0 for r in rows)
+
+
+def test_a_long_series_is_split_when_rows_come_partitioned_by_series(spark):
+    df = spark.range(4000).selectExpr("'a' as k", "id as pos", "cast(id as double) as x").repartition(8, "k")
+    out = ordering.with_lookback(df, KEYS, "pos", "x", 5, block_rows=100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 3995 and len(sizes) >= 6
