@@ -11,7 +11,8 @@ forget, cell, output:
 Training follows the usual defaults for this model: Glorot-uniform input kernels, orthogonal
 recurrent kernels, zero biases except 1 for the forget gate, inverted dropout in training only,
 mean squared error, Adam (lr 0.001, betas 0.9 / 0.999, eps 1e-7), mini-batches reshuffled each
-epoch. Computation is float64; stored weights are float32.
+epoch. Computation follows the precision of the weights: training and stored weights are float32, scoring
+is float64.
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ import numpy as np
 N_ARRAYS = 8
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * z) + 1.0)
-
-
 def shapes(units: int) -> list[tuple[int, ...]]:
     u = units
     return [(1, 4 * u), (u, 4 * u), (4 * u,), (u, 4 * u), (u, 4 * u), (4 * u,), (u, 1), (1,)]
@@ -54,7 +51,7 @@ def flatten(weights: list[np.ndarray]) -> list[list[float]]:
 
 
 def to_vector(weights: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.asarray(w, dtype=np.float64).ravel() for w in weights])
+    return np.concatenate([np.asarray(w).ravel() for w in weights])
 
 
 def from_vector(vec: np.ndarray, units: int) -> list[np.ndarray]:
@@ -88,106 +85,110 @@ def init_weights(units: int, rng: np.random.Generator) -> list[np.ndarray]:
             glorot(u, 1), np.zeros(1)]
 
 
-def _layer_forward(x: np.ndarray, w: np.ndarray, r: np.ndarray, b: np.ndarray, keep_cache: bool):
-    """x: (B, L, d). Returns hidden states (B, L, u) and the cache for back-propagation.
+def _gate_scale(u: int, dtype) -> np.ndarray:
+    """Factor of each gate column before one shared exponential: tanh(z) = 2 * sigmoid(2 z) - 1."""
+    return np.repeat(np.array([-1, -1, -2, -1], dtype=dtype), u)
+
+
+def _layer_forward(x: np.ndarray, w: np.ndarray, r: np.ndarray, b: np.ndarray):
+    """x: (L, B, d), steps first. Returns hidden and cell states (L + 1, B, u), the first of them zero, and the
+    gates (L, B, 4u).
 
     The input projection of every step is one matrix product ahead of the time loop; only the
     recurrent product stays inside it.
     """
-    n, steps, _ = x.shape
+    steps, n, d = x.shape
     u = r.shape[0]
-    xw = (x.reshape(n * steps, -1) @ w).reshape(n, steps, 4 * u) + b
-    h = np.zeros((n, u))
-    c = np.zeros((n, u))
-    hs = np.empty((n, steps, u))
-    cache = None
-    if keep_cache:
-        cache = {name: np.empty((steps, n, u)) for name in ("h_prev", "c_prev", "i", "f", "g", "o", "tc")}
+    scale = _gate_scale(u, r.dtype)
+    gates = ((x.reshape(steps * n, d) @ (w * scale)) + b * scale).reshape(steps, n, 4 * u)
+    rs = r * scale
+    hs = np.zeros((steps + 1, n, u), dtype=r.dtype)
+    cs = np.zeros_like(hs)
     for t in range(steps):
-        z = xw[:, t, :] + h @ r
-        i = _sigmoid(z[:, :u])
-        f = _sigmoid(z[:, u:2 * u])
-        g = np.tanh(z[:, 2 * u:3 * u])
-        o = _sigmoid(z[:, 3 * u:])
-        c_new = f * c + i * g
-        tc = np.tanh(c_new)
-        if keep_cache:
-            for name, value in (("h_prev", h), ("c_prev", c), ("i", i), ("f", f), ("g", g), ("o", o), ("tc", tc)):
-                cache[name][t] = value
-        h, c = o * tc, c_new
-        hs[:, t, :] = h
-    return hs, cache
+        z = gates[t]
+        z += hs[t] @ rs
+        with np.errstate(over="ignore"):  # an infinite exponential is a closed gate
+            np.exp(z, out=z)
+        z += 1
+        np.reciprocal(z, out=z)
+        z[:, 2 * u:3 * u] *= 2
+        z[:, 2 * u:3 * u] -= 1
+        np.multiply(z[:, u:2 * u], cs[t], out=cs[t + 1])
+        cs[t + 1] += z[:, :u] * z[:, 2 * u:3 * u]
+        np.multiply(z[:, 3 * u:], np.tanh(cs[t + 1]), out=hs[t + 1])
+    return hs, cs, gates
 
 
 def _layer_backward(x: np.ndarray, w: np.ndarray, r: np.ndarray, cache, dhs: np.ndarray):
-    """dhs: gradient w.r.t. each step's hidden state (B, L, u). Returns dx, dw, dr, db.
+    """dhs: gradient w.r.t. each step's hidden state (L, B, u). Returns dx, dw, dr, db.
 
-    The loop only carries the recurrence; kernel gradients are summed over all steps with one
-    matrix product each after it.
+    Everything that does not depend on later steps is worked out for all steps at once; the loop
+    only carries the recurrence.
     """
-    n, steps, d = x.shape
+    hs, cs, gates = cache
+    steps, n, d = x.shape
     u = r.shape[0]
-    dz_all = np.empty((steps, n, 4 * u))
-    dh_next = np.zeros((n, u))
-    dc_next = np.zeros((n, u))
-    rt = r.T
+    i, f, g, o = (gates[:, :, k * u:(k + 1) * u] for k in range(4))
+    tc = np.tanh(cs[1:])
+    cell = o * (1 - tc * tc)
+    dz = np.empty((steps, n, 4, u), dtype=r.dtype)
+    dz[:, :, 0] = g * i * (1 - i)
+    dz[:, :, 1] = cs[:-1] * f * (1 - f)
+    dz[:, :, 2] = i * (1 - g * g)
+    dz[:, :, 3] = tc * o * (1 - o)
+    dh_next = np.zeros((n, u), dtype=r.dtype)
+    dc = np.zeros((n, u), dtype=r.dtype)
+    rt = np.ascontiguousarray(r.T)
     for t in range(steps - 1, -1, -1):
-        i, f, g, o, tc = (cache[k][t] for k in ("i", "f", "g", "o", "tc"))
-        dh = dhs[:, t, :] + dh_next
-        do = dh * tc
-        dc = dc_next + dh * o * (1.0 - tc * tc)
-        dz = dz_all[t]
-        dz[:, :u] = dc * g * i * (1 - i)
-        dz[:, u:2 * u] = dc * cache["c_prev"][t] * f * (1 - f)
-        dz[:, 2 * u:3 * u] = dc * i * (1 - g * g)
-        dz[:, 3 * u:] = do * o * (1 - o)
-        dh_next = dz @ rt
-        dc_next = dc * f
-    flat_dz = dz_all.reshape(steps * n, 4 * u)
-    x_steps = np.transpose(x, (1, 0, 2)).reshape(steps * n, d)
-    dw = x_steps.T @ flat_dz
-    dr = cache["h_prev"].reshape(steps * n, u).T @ flat_dz
-    db = flat_dz.sum(axis=0)
-    dx = np.transpose((flat_dz @ w.T).reshape(steps, n, d), (1, 0, 2))
-    return dx, dw, dr, db
-
-
-def predict(weights: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Predictions (B,) for windows x of shape (B, L); no dropout."""
-    x3 = np.asarray(x, dtype=np.float64)[:, :, None]
-    h1, _ = _layer_forward(x3, weights[0], weights[1], weights[2], False)
-    h2, _ = _layer_forward(h1, weights[3], weights[4], weights[5], False)
-    return (h2[:, -1, :] @ weights[6] + weights[7]).ravel()
+        dh = dhs[t] + dh_next
+        dc += dh * cell[t]
+        dz[t, :, :3] *= dc[:, None, :]
+        dz[t, :, 3] *= dh
+        dh_next = dz[t].reshape(n, 4 * u) @ rt
+        dc *= f[t]
+    flat = dz.reshape(steps * n, 4 * u)
+    dw = x.reshape(steps * n, d).T @ flat
+    dr = hs[:-1].reshape(steps * n, u).T @ flat
+    return (flat @ w.T).reshape(steps, n, d), dw, dr, flat.sum(axis=0)
+
+
+def _steps_first(x: np.ndarray, dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.asarray(x, dtype=dtype).T)[:, :, None]
+
+
+def predict(weights: list[np.ndarray], x: np.ndarray, rows: int = 4096) -> np.ndarray:
+    """Predictions (B,) for windows x of shape (B, L), ``rows`` at a time; no dropout."""
+    out = np.empty(len(x), dtype=weights[0].dtype)
+    for a in range(0, len(x), rows):
+        h1 = _layer_forward(_steps_first(x[a:a + rows], weights[0].dtype), *weights[:3])[0]
+        h2 = _layer_forward(h1[1:], *weights[3:6])[0]
+        out[a:a + rows] = (h2[-1] @ weights[6] + weights[7]).ravel()
+    return out
 
 
 def loss_and_grads(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, dropout: float = 0.0,
                    rng: np.random.Generator | None = None) -> tuple[float, list[np.ndarray]]:
     """Mean squared error of one mini-batch and its gradients (inverted dropout when ``dropout > 0``)."""
-    n = x.shape[0]
-    x3 = np.asarray(x, dtype=np.float64)[:, :, None]
-    h1, cache1 = _layer_forward(x3, weights[0], weights[1], weights[2], True)
+    n, dtype = x.shape[0], weights[0].dtype
     keep = 1.0 - dropout
-    m1 = (rng.random(h1.shape) < keep) / keep if dropout > 0 else None
-    x2 = h1 * m1 if m1 is not None else h1
-    h2, cache2 = _layer_forward(x2, weights[3], weights[4], weights[5], True)
-    last = h2[:, -1, :]
-    m2 = (rng.random(last.shape) < keep) / keep if dropout > 0 else None
-    last_d = last * m2 if m2 is not None else last
-    pred = (last_d @ weights[6] + weights[7]).ravel()
-    err = pred - y
-    loss = float(np.mean(err * err))
-    dy = (2.0 / n) * err[:, None]
-    d_dense = last_d.T @ dy
-    d_bias = dy.sum(axis=0)
-    d_last = dy @ weights[6].T
-    if m2 is not None:
-        d_last = d_last * m2
-    dh2 = np.zeros_like(h2)
-    dh2[:, -1, :] = d_last
+
+    def mask(shape):
+        return (rng.random(shape, dtype=np.float32) < keep).astype(dtype) / dtype.type(keep) if dropout > 0 else 1
+
+    x1 = _steps_first(x, dtype)
+    cache1 = _layer_forward(x1, *weights[:3])
+    m1 = mask(cache1[0][1:].shape)
+    x2 = cache1[0][1:] * m1
+    cache2 = _layer_forward(x2, *weights[3:6])
+    m2 = mask(cache2[0][-1].shape)
+    last = cache2[0][-1] * m2
+    err = (last @ weights[6] + weights[7]).ravel() - y
+    dy = ((2.0 / n) * err[:, None]).astype(dtype)
+    dh2 = np.zeros_like(x2)
+    dh2[-1] = (dy @ weights[6].T) * m2
     dx2, dw2, dr2, db2 = _layer_backward(x2, weights[3], weights[4], cache2, dh2)
-    dh1 = dx2 * m1 if m1 is not None else dx2
-    _, dw1, dr1, db1 = _layer_backward(x3, weights[0], weights[1], cache1, dh1)
-    return loss, [dw1, dr1, db1, dw2, dr2, db2, d_dense, d_bias]
+    _, dw1, dr1, db1 = _layer_backward(x1, weights[0], weights[1], cache1, dx2 * m1)
+    return float(np.mean(err * err)), [dw1, dr1, db1, dw2, dr2, db2, last.T @ dy, dy.sum(axis=0)]
 
 
 @dataclass
@@ -210,7 +211,7 @@ class Adam:
         self.m = self.beta1 * self.m + (1 - self.beta1) * grad
         self.v = self.beta2 * self.v + (1 - self.beta2) * grad * grad
         lr_t = self.lr * np.sqrt(1 - self.beta2 ** self.t) / (1 - self.beta1 ** self.t)
-        return params - lr_t * self.m / (np.sqrt(self.v) + self.eps)
+        return params - (lr_t * self.m / (np.sqrt(self.v) + self.eps)).astype(params.dtype)
 
 
 @dataclass
@@ -224,6 +225,11 @@ class FitConfig:
     seed: int = 42
 
 
+def start(cfg: FitConfig) -> np.ndarray:
+    """Fresh single-precision parameters for one training run."""
+    return to_vector(init_weights(cfg.units, np.random.default_rng(cfg.seed))).astype(np.float32)
+
+
 def run_epoch(params: np.ndarray, opt: Adam, x: np.ndarray, y: np.ndarray, cfg: FitConfig,
               rng: np.random.Generator) -> tuple[np.ndarray, float]:
     """One pass of shuffled mini-batches; returns new parameters and the mean training loss."""
@@ -249,30 +255,35 @@ def mse(params: np.ndarray, units: int, x: np.ndarray, y: np.ndarray) -> float:
 
 @dataclass
 class FitResult:
+    """Epochs count from 1; ``best_epoch`` is the one whose weights were kept."""
+
     weights: list[np.ndarray]
     loss: list[float] = field(default_factory=list)
     val_loss: list[float] = field(default_factory=list)
     best_epoch: int = 0
 
 
+class EarlyStopping:
+    """Remembers the epoch with the lowest validation loss; stops ``patience`` epochs after it."""
+
+    def __init__(self, patience: int):
+        self.patience, self.best, self.best_loss, self.best_epoch = patience, None, np.inf, 0
+
+    def stop(self, epoch: int, loss: float, params: np.ndarray) -> bool:
+        if self.best is None or loss < self.best_loss:
+            self.best, self.best_loss, self.best_epoch = params.copy(), loss, epoch
+        return epoch - self.best_epoch >= self.patience
+
+
 def fit(x: np.ndarray, y: np.ndarray, x_val: np.ndarray, y_val: np.ndarray, cfg: FitConfig) -> FitResult:
     """Train from scratch with early stopping on validation loss, restoring the best weights."""
     rng = np.random.default_rng(cfg.seed)
-    params = to_vector(init_weights(cfg.units, rng))
-    opt = Adam(lr=cfg.lr)
-    best, best_loss, best_epoch, wait = params.copy(), np.inf, 0, 0
-    result = FitResult(weights=[])
-    for epoch in range(cfg.epochs):
+    params, opt, stopping, result = start(cfg), Adam(lr=cfg.lr), EarlyStopping(cfg.patience), FitResult([])
+    for epoch in range(1, cfg.epochs + 1):
         params, loss = run_epoch(params, opt, x, y, cfg, rng)
-        val = mse(params, cfg.units, x_val, y_val) if len(y_val) else loss
         result.loss.append(loss)
-        result.val_loss.append(val)
-        if val < best_loss:
-            best, best_loss, best_epoch, wait = params.copy(), val, epoch, 0
-        else:
-            wait += 1
-            if wait >= cfg.patience:
-                break
-    result.weights = from_vector(best, cfg.units)
-    result.best_epoch = best_epoch
+        result.val_loss.append(mse(params, cfg.units, x_val, y_val))
+        if stopping.stop(epoch, result.val_loss[-1], params):
+            break
+    result.weights, result.best_epoch = from_vector(stopping.best, cfg.units), stopping.best_epoch
     return result

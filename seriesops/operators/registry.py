@@ -1,9 +1,9 @@
 """Model registry as append-only tables: versions, alias events, run tags and deploy checks.
 
 The alias log is small (a few events per model), while requests that resolve an alias can be
-many and skewed toward one model. Alias lookups are therefore an equi-join on the model name
-against validity intervals, with the interval table broadcast after a size check, so request
-rows are never shuffled by model.
+many and skewed toward one model. Alias lookups are an equi-join on the model name against validity
+intervals, which Spark broadcasts while they are small; beyond that, adaptive execution splits the
+requests of a hot model.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from seriesops.operators.lstm import N_ARRAYS
 
 LATEST = "latest-model"
 CHAMPION = "champion"
-BROADCAST_ROW_LIMIT = 1_000_000
 
 MODEL_VERSIONS_SCHEMA = T.StructType(
     [
@@ -128,9 +127,38 @@ def tag_values(versions: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows of a table expected to be small."""
-    return F.broadcast(df) if df.count() <= limit else df
+REQUIRED_TAGS = ("model_name", "model_version", "model_type", "training_data_version", "metrics", "owner", "risk_level",
+                 "fairness_checked", "git_sha")
+
+
+def governance_audit(versions: DataFrame, aliases: DataFrame, required: Sequence[str] = REQUIRED_TAGS) -> DataFrame:
+    """Per model version: the required tags it lacks (absent, null or blank), its risk level, and the aliases that
+    name it now. Both lists are sorted."""
+    filled = F.coalesce(F.col("tag_value"), F.lit("")).rlike(r"[^\s\p{Z}]")
+    tags = tag_values(versions).groupBy("model_version_id").agg(
+        F.collect_set(F.when(filled, F.col("tag_key"))).alias("_has"),
+        F.max(F.when(F.col("tag_key") == "risk_level", F.col("tag_value"))).alias("risk_level"))
+    now = aliases.groupBy("model_name", "alias").agg(F.max_by("version", F.struct("set_at", "alias_event_id")).alias("version"))
+    serving = now.groupBy("model_name", "version").agg(F.array_sort(F.collect_set("alias")).alias("_aliases"))
+    none = F.array().cast("array<string>")
+    wanted = F.array(*[F.lit(t) for t in sorted(required)])
+    return versions.select("model_version_id", "model_name", "version").join(tags, "model_version_id", "left").join(
+        serving, ["model_name", "version"], "left").select(
+        "model_version_id", "model_name", "version", "risk_level",
+        F.array_except(wanted, F.coalesce("_has", none)).alias("missing_tags"), F.coalesce("_aliases", none).alias("aliases"))
+
+
+def rollbacks(versions: DataFrame, aliases: DataFrame, alias: str = LATEST) -> DataFrame:
+    """Per model name with an event of ``alias``: the version it names now, and the last other version it named for
+    some time that can still serve (null if there is none)."""
+    spans = alias_intervals(aliases).where(F.col("alias") == alias)
+    current = current_alias(aliases, alias).select("model_name", F.col("version").alias("current_version"))
+    can_serve = versions.where(loadable(F.col("weights"))).select("model_name", "version")
+    earlier = spans.where(F.col("valid_to") > F.col("valid_from")).join(can_serve, ["model_name", "version"]).join(
+        current, "model_name").where(~F.col("version").eqNullSafe(F.col("current_version")))
+    back = earlier.groupBy("model_name").agg(
+        F.max_by("version", F.struct("valid_from", "alias_event_id")).alias("rollback_version"))
+    return current.join(back, "model_name", "left").select("model_name", "current_version", "rollback_version")
 
 
 def version_as_of(events: DataFrame, intervals: DataFrame, time_col: str, alias: str = LATEST) -> DataFrame:
@@ -140,7 +168,6 @@ def version_as_of(events: DataFrame, intervals: DataFrame, time_col: str, alias:
         F.col("model_name").alias("_m"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
         F.col("version").alias("model_version"), F.col("alias_event_id").alias("_aid"),
     )
-    spans = broadcast_if_small(spans)
     cond = (
         (F.col("model_name") == F.col("_m"))
         & (F.col("_from") <= F.col(time_col))

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesops.functions.text import NUMBER_PATTERN
-from seriesops.operators import forecast, lstm, registry, series
+from seriesops.operators import forecast, lstm, registry, series, training
 from seriesops.operators.ordering import with_lookback, with_position, with_previous
 from seriesops.plans import prices
-from seriesops.plans.tables import path
+from seriesops.plans.tables import path, table
 from seriesops.session import run_dir
 from seriesops.sources.bars import read_declared
 
@@ -121,17 +120,20 @@ def predict_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model series
 
 
+def symbol_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean closes of each symbol's daily bars, or of its minute bars if it has no daily ones."""
+    clean = prices.clean_bars(spark, data_dir).select("symbol", "bar_interval", "bar_ts", "close")
+    chosen = clean.groupBy("symbol").agg(F.when(F.max(F.col("bar_interval") == "1d"), "1d").otherwise("1m").alias("bar_interval"))
+    return clean.join(chosen, ["symbol", "bar_interval"])
+
+
 def model_series(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
     """Clean closes of each model's series: its symbol's daily bars, or minute bars if it has none.
 
     One row per (model_version_id, bar) with the model's scaler and window length.
     """
-    clean = prices.clean_bars(spark, data_dir).select("symbol", "bar_interval", "bar_ts", "close")
-    chosen = clean.groupBy("symbol").agg(
-        F.when(F.max(F.col("bar_interval") == "1d"), F.lit("1d")).otherwise(F.lit("1m")).alias("bar_interval")
-    )
     meta = models.select("model_version_id", "model_name", "version", "symbol", "seq_len", "data_min", "data_max")
-    return clean.join(chosen, ["symbol", "bar_interval"], "inner").join(meta, "symbol", "inner")
+    return symbol_closes(spark, data_dir).join(meta, "symbol")
 
 
 def model_windows(spark: SparkSession, data_dir: str, models: DataFrame, max_len: int) -> DataFrame:
@@ -234,108 +236,175 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
-QUICK_FIT = lstm.FitConfig(units=8, epochs=3, batch_size=32, dropout=0.2, patience=10, seed=7)
+GOVERNANCE = {"owner": "forecasting", "risk_level": "low", "fairness_checked": "no", "git_sha": "unknown"}
 
 
-def fit_windows(spark: SparkSession, data_dir: str, length: int = prices.WINDOW,
-                ratio: float = prices.RATIO) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(train windows labelled 'fit' or 'validation', all sequence rows, scaler table) from the clean bars."""
-    clean = prices.clean_bars(spark, data_dir)
-    seqs, scaler = series.prepare_sequences(clean, prices.KEYS, length=length, ratio=ratio)
-    sizes = series.split_sizes(series.series_counts(clean, prices.KEYS), length, ratio)
-    train = seqs.where(F.col("dataset") == "train")
-    return series.validation_split(train, prices.KEYS, sizes, length), seqs, scaler
+def series_closes(spark: SparkSession, data_dir: str, length: int = prices.WINDOW) -> DataFrame:
+    """Every series as model input: positions, closes, their own scaler and the part each bar's window plays."""
+    clean = prices.clean_bars(spark, data_dir).select("symbol", "bar_interval", "bar_ts", "close")
+    return training_closes(clean.withColumn("seq_len", F.lit(length)), prices.KEYS)
 
 
-def train_lstm(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = QUICK_FIT) -> DataFrame:
-    """One forecaster per series; returns the model rows without their weights."""
-    windows, _, _ = fit_windows(spark, data_dir)
-    models, _ = forecast.train_models(windows, prices.KEYS, cfg)
-    return models.drop("weights")
+def training_closes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Number and scale each series' closes and name the role of the window that ends before each:
+    'fit', 'validation', 'test', or 'history' where no full window does.
 
+    Windows are not stored: a window is the ``seq_len`` closes before its row. Series without fit,
+    validation and test windows are left out.
+    """
+    train = F.floor((F.col("_n") - F.col("seq_len")) * F.lit(TEST_RATIO))
+    fit = F.floor(train * F.lit(1.0 - series.DEFAULT_VALIDATION_SPLIT))
+    sizes = rows.groupBy(*keys, "seq_len").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, (F.col("seq_len") + fit).alias("_fit"), (F.col("seq_len") + train).alias("_train"), "_n", F.col("seq_len").alias("_len"))
+    usable = sizes.where((F.col("_len") < F.col("_fit")) & (F.col("_fit") < F.col("_train")) & (F.col("_train") < F.col("_n")))
+    role = (F.when(F.col("pos") < F.col("seq_len"), "history").when(F.col("pos") < F.col("_fit"), "fit")
+            .when(F.col("pos") < F.col("_train"), "validation").otherwise("test"))
+    scaled = series.minmax_scale(with_position(rows, keys, "bar_ts"), keys)
+    return scaled.join(usable, keys).withColumn("role", role).drop("_fit", "_train", "_n", "_len")
 
-def training_history(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = QUICK_FIT) -> DataFrame:
-    windows, _, _ = fit_windows(spark, data_dir)
-    _, history = forecast.train_models(windows, prices.KEYS, cfg)
-    return history
 
+def fit_series(spark: SparkSession, closes: DataFrame, keys: list[str], cfg: lstm.FitConfig, folder: str) -> DataFrame:
+    """Train one model per series; the executors write the models, which are read back from ``folder``."""
+    training.train_models(closes, keys, cfg).write.parquet(folder)
+    return spark.read.parquet(folder)
 
-def pooled_lstm_training(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = QUICK_FIT) -> DataFrame:
-    """One shared model over all series: per-epoch history of the federated run."""
-    windows, _, _ = fit_windows(spark, data_dir)
-    pooled = windows.withColumn("_series", F.concat_ws("|", "symbol", "bar_interval"))
-    _, history = forecast.train_models(pooled.select("_series", "pos", "sequence", "target", "role"), [], cfg)
-    return history
 
+def train_lstm(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig()) -> DataFrame:
+    """One forecaster per series: window counts, epochs run, the epoch kept and its validation loss."""
+    models = fit_series(spark, series_closes(spark, data_dir), prices.KEYS, cfg, run_dir(spark, "train_lstm"))
+    return models.withColumn("best_val_loss", F.get("val_loss", F.col("best_epoch") - 1)).drop("weights", "loss", "val_loss")
 
-def train_register_model(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = QUICK_FIT,
-                         out_dir: str | None = None) -> DataFrame:
-    """Train per series, score test rows on the price scale, log the run and register a new version
-    under the latest-model alias. Returns the registered versions with their test metrics."""
-    out_dir = out_dir or run_dir(spark, "train_register")
-    windows, seqs, scaler = fit_windows(spark, data_dir)
-    models, history = forecast.train_models(windows, prices.KEYS, cfg)
-    run_id = uuid.uuid4().hex
-    named = models.join(scaler, prices.KEYS).withColumn(
-        "model_name", F.concat(F.lower(F.regexp_replace("symbol", "[^A-Za-z0-9]", "_")), F.lit("_lstm"))
-    )
-    existing = versions(spark, data_dir).groupBy("model_name").agg(F.max("version").alias("_last"))
-    next_id = versions(spark, data_dir).agg(F.max("model_version_id").alias("_id")).first()["_id"] or 0
-    w = Window.orderBy("model_name", "bar_interval")
-    new_versions = named.join(existing, "model_name", "left").select(
-        (F.lit(next_id) + F.row_number().over(w)).cast("long").alias("model_version_id"),
-        "model_name", (F.coalesce("_last", F.lit(0)) + 1).cast("int").alias("version"), "symbol", "bar_interval",
-        F.col("seq_len").cast("int"), F.col("units").cast("int"), "weights", "data_min", "data_max",
-        F.current_timestamp().alias("registered_at"), F.lit(run_id).alias("run_id"),
-    )
-    new_versions.write.mode("append").parquet(f"{out_dir}/model_versions")
-    registered = spark.read.parquet(f"{out_dir}/model_versions").where(F.col("run_id") == run_id)
-    test = seqs.where(F.col("dataset") == "test").join(
-        registered.select("symbol", "bar_interval", "model_version_id", "data_min", "data_max"), prices.KEYS
-    )
-    scored = forecast.predict_windows(test, registered, "model_version_id", "sequence")
-    restored = scored.withColumn("prediction", series.unscale_expr(F.col("prediction"), F.col("data_min"),
-                                                                   F.col("data_max")))
-    metrics = forecast.regression_metrics(restored, ["model_version_id"], "target_unscaled", "prediction")
-    params = F.create_map(
-        F.lit("units"), F.lit(str(cfg.units)), F.lit("epochs"), F.lit(str(cfg.epochs)),
-        F.lit("batch_size"), F.lit(str(cfg.batch_size)), F.lit("window"), F.lit(str(prices.WINDOW)),
-        F.lit("train_ratio"), F.lit(str(prices.RATIO)),
-    )
-    runs = registered.join(metrics, "model_version_id", "left").select(
-        F.lit(run_id).alias("run_id"), "model_version_id", "model_name", "version", params.alias("params"),
-        F.create_map(F.lit("mae"), F.col("mae"), F.lit("rmse"), F.col("rmse"), F.lit("mape"), F.col("mape"),
-                     F.lit("r2"), F.col("r2")).alias("metrics"),
-        F.create_map(F.lit("model_type"), F.lit("regression"), F.lit("model_name"), F.col("model_name"),
-                     F.lit("training_data_version"), F.lit(run_id)).alias("tags"),
-        F.current_timestamp().alias("logged_at"),
-    )
-    runs.write.mode("append").parquet(f"{out_dir}/runs")
-    history.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out_dir}/history")
-    registered.select(
-        F.col("model_version_id").alias("alias_event_id"), "model_name", F.lit(registry.LATEST).alias("alias"),
-        "version", F.current_timestamp().alias("set_at"),
-    ).write.mode("append").parquet(f"{out_dir}/model_aliases")
-    return spark.read.parquet(f"{out_dir}/runs").where(F.col("run_id") == run_id).select(
-        "model_version_id", "model_name", "version", "metrics"
-    )
 
+def training_history(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig()) -> DataFrame:
+    models = fit_series(spark, series_closes(spark, data_dir), prices.KEYS, cfg, run_dir(spark, "training_history"))
+    return training.epochs_of(models, prices.KEYS)
 
-def run_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a snapshot of the sequence tables under a new data version, record it on a run row,
-    then reload exactly that snapshot through the run row (partition pruning on data_version)."""
-    out_dir = out_dir or run_dir(spark, "run_dataset")
-    data_version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    seqs = prices.prepare_sequence_tables(spark, data_dir).withColumn("update_timestamp_utc", F.current_timestamp())
-    seqs.withColumn("data_version", F.lit(data_version)).write.mode("append").partitionBy("data_version").parquet(
-        f"{out_dir}/sequence_snapshots"
-    )
-    run_id = uuid.uuid4().hex
-    spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(data_version).alias("data_version"),
-                          F.current_timestamp().alias("logged_at")).write.mode("append").parquet(f"{out_dir}/runs")
-    run = spark.read.parquet(f"{out_dir}/runs").where(F.col("run_id") == run_id)
-    version = run.first()["data_version"]
-    snapshot = spark.read.parquet(f"{out_dir}/sequence_snapshots").where(F.col("data_version") == version)
-    return snapshot.withColumn("run_id", F.lit(run_id)).select(
-        "run_id", "data_version", "symbol", "bar_interval", "pos", "ts", "dataset", "target", "target_unscaled"
-    )
+
+def pooled_lstm_training(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig()) -> DataFrame:
+    """One shared model over all series: losses per epoch and the epoch kept."""
+    closes = series_closes(spark, data_dir)
+    windows = with_lookback(closes, prices.KEYS, "pos", "scaled", prices.WINDOW).withColumnRenamed("scaled", "target")
+    _, history = training.train_shared_model(windows.where(F.col("role").isin("fit", "validation")), cfg)
+    return spark.createDataFrame(history, "epoch int, loss double, val_loss double, kept boolean")
+
+
+# ---------------------------------------------------------------- registry
+
+
+def copy_registry(spark: SparkSession, data_dir: str) -> str:
+    """A fresh folder with the registry tables of ``data_dir``, for runs that must leave those as they are."""
+    folder = run_dir(spark, "registry")
+    versions(spark, data_dir).write.parquet(path(folder, "model_versions"))
+    aliases(spark, data_dir).write.parquet(path(folder, "model_aliases"))
+    return folder
+
+
+def training_windows(spark: SparkSession, registry_dir: str, run_id: str) -> DataFrame:
+    """The exact windows that trained and tested a run's models, rebuilt from the snapshot its rows name."""
+    runs = table(spark, registry_dir, "runs").where(F.col("run_id") == run_id).select("data_version").distinct()
+    return snapshot_windows(table(spark, registry_dir, "training_closes").join(F.broadcast(runs), "data_version"))
+
+
+def snapshot_windows(closes: DataFrame) -> DataFrame:
+    looked = with_lookback(closes, ["model_name"], "pos", "scaled", _max_seq_len(closes), "_seq", partial=True)
+    return looked.where(F.col("role") != "history").withColumn(
+        "sequence", F.slice("_seq", F.size("_seq") - F.col("seq_len") + 1, F.col("seq_len"))).drop("_seq")
+
+
+def train_and_register(spark: SparkSession, rows: DataFrame, registry_dir: str, cfg: lstm.FitConfig,
+                       governance: dict[str, str]) -> tuple[str, DataFrame]:
+    """Train the next version of each model and put it in service; returns the run id and test metrics per model.
+
+    ``rows`` has model_name, symbol, seq_len, bar_ts and close. In ``registry_dir`` the run appends to:
+    training_closes (the snapshot it trained on), model_versions, model_aliases and runs. Earlier rows stay
+    as they are. A version takes effect with its alias event, which is written after it.
+    """
+    run_id, key = uuid.uuid4().hex, ["model_name"]
+    training_closes(rows, key).withColumn("data_version", F.lit(run_id)).write.mode("append").partitionBy(
+        "data_version").parquet(path(registry_dir, "training_closes"))
+    closes = table(spark, registry_dir, "training_closes").where(F.col("data_version") == run_id)
+    fitted = fit_series(spark, closes, key, cfg, run_dir(spark, "fitted"))
+
+    scalers = closes.groupBy("model_name").agg(*[F.first(c).alias(c) for c in ("symbol", "data_min", "data_max")])
+    last = versions(spark, registry_dir).groupBy("model_name").agg(F.max("version").alias("_last"))
+    version = (F.coalesce("_last", F.lit(0)) + 1).cast("int")
+    val_loss = F.to_json(F.struct(F.get("val_loss", F.col("best_epoch") - 1).alias("val_loss")))
+    tags = {"model_name": F.col("model_name"), "model_version": F.col("version").cast("string"), "model_type": F.lit("regression"),
+            "training_data_version": F.lit(run_id), "metrics": val_loss, **{k: F.lit(v) for k, v in governance.items()}}
+    new = fitted.join(scalers, "model_name").join(last, "model_name", "left").withColumn("version", version).select(
+        "*", F.xxhash64("model_name", "version").alias("model_version_id"), F.current_timestamp().alias("registered_at"),
+        F.lit(run_id).alias("run_id"),
+        F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in tags.items()]).alias("tags"))
+    new.select(*registry.MODEL_VERSIONS_SCHEMA.names).write.mode("append").parquet(path(registry_dir, "model_versions"))
+    versions(spark, registry_dir).where(F.col("run_id") == run_id).select(
+        F.col("model_version_id").alias("alias_event_id"), "model_name", F.lit(registry.LATEST).alias("alias"), "version",
+        F.current_timestamp().alias("set_at")).write.mode("append").parquet(path(registry_dir, "model_aliases"))
+
+    served = registry.serving_models(versions(spark, registry_dir), aliases(spark, registry_dir)).where(F.col("run_id") == run_id)
+    test = snapshot_windows(closes).where(F.col("role") == "test").join(
+        served.select("model_name", "model_version_id"), "model_name")
+    scored = forecast.predict_windows(
+        test.select("model_version_id", "sequence", "close", "data_min", "data_max"), served, "model_version_id")
+    restored = scored.withColumn("prediction", series.unscale_expr(F.col("prediction"), F.col("data_min"), F.col("data_max")))
+    metrics = forecast.regression_metrics(restored, ["model_version_id"], "close", "prediction")
+    measured = ("mae", "rmse", "mape", "r2")
+    params = {"units": cfg.units, "max_epochs": cfg.epochs, "batch_size": cfg.batch_size, "dropout": cfg.dropout,
+              "patience": cfg.patience, "learning_rate": cfg.lr, "seed": cfg.seed}
+    served.join(metrics, "model_version_id").join(fitted.drop("weights", "units", "seq_len", "loss", "val_loss"), "model_name").select(
+        "run_id", F.lit(run_id).alias("data_version"), "model_version_id", "model_name", "symbol", "version", "seq_len",
+        (F.col("n_fit") + F.col("n_val")).alias("n_train"), "n_test", "epochs", "best_epoch",
+        F.create_map(*[F.lit(str(x)) for kv in params.items() for x in kv]).alias("params"),
+        F.create_map(*[x for m in measured for x in (F.lit(m), F.col(m))]).alias("metrics"), "tags",
+        F.current_timestamp().alias("logged_at"),
+    ).write.mode("append").parquet(path(registry_dir, "runs"))
+    return run_id, table(spark, registry_dir, "runs").where(F.col("run_id") == run_id).select(
+        "model_name", "symbol", "version", "seq_len", "n_train", "n_test", "epochs", "best_epoch",
+        *[F.col("metrics")[m].alias(m) for m in measured])
+
+
+def train_register_model(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig(),
+                         registry_dir: str | None = None, governance: dict[str, str] = GOVERNANCE) -> DataFrame:
+    """Train and register one model per series, named after its symbol and interval."""
+    name = F.concat_ws("_", F.lower("symbol"), "bar_interval", F.lit("lstm"))
+    rows = prices.clean_bars(spark, data_dir).select(
+        name.alias("model_name"), "symbol", F.lit(prices.WINDOW).alias("seq_len"), "bar_ts", "close")
+    return train_and_register(spark, rows, registry_dir or copy_registry(spark, data_dir), cfg, governance)[1]
+
+
+def registered_closes(spark: SparkSession, data_dir: str, registry_dir: str) -> DataFrame:
+    """Current closes for every model name in the registry, by its highest version's symbol and window length."""
+    newest = versions(spark, registry_dir).groupBy("model_name").agg(
+        F.max_by(F.struct("symbol", "seq_len"), "version").alias("_v")).select("model_name", "_v.*")
+    return symbol_closes(spark, data_dir).join(newest, "symbol").select("model_name", "symbol", "seq_len", "bar_ts", "close")
+
+
+def retrain_registered_models(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig(),
+                              registry_dir: str | None = None, governance: dict[str, str] = GOVERNANCE) -> DataFrame:
+    """Give every registered model a next version trained on current bars, and score it through its alias."""
+    registry_dir = registry_dir or copy_registry(spark, data_dir)
+    return train_and_register(spark, registered_closes(spark, data_dir, registry_dir), registry_dir, cfg, governance)[1]
+
+
+def run_dataset(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig(),
+                registry_dir: str | None = None) -> DataFrame:
+    """Retrain the registered models, then reload the very windows that this run's log names."""
+    registry_dir = registry_dir or copy_registry(spark, data_dir)
+    run_id, _ = train_and_register(spark, registered_closes(spark, data_dir, registry_dir), registry_dir, cfg, GOVERNANCE)
+    return training_windows(spark, registry_dir, run_id)
+
+
+def model_governance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.governance_audit(versions(spark, data_dir), aliases(spark, data_dir))
+
+
+def rollback_latest_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Point every latest-model alias back at the version it served before, by appending alias events."""
+    registry_dir = registry_dir or copy_registry(spark, data_dir)
+    folder = run_dir(spark, "rollback")
+    registry.rollbacks(versions(spark, registry_dir), aliases(spark, registry_dir)).write.parquet(folder)
+    planned = spark.read.parquet(folder)
+    planned.where(F.col("rollback_version").isNotNull()).select(
+        F.xxhash64("model_name", F.current_timestamp()).alias("alias_event_id"), "model_name",
+        F.lit(registry.LATEST).alias("alias"), F.col("rollback_version").alias("version"), F.current_timestamp().alias("set_at"),
+    ).write.mode("append").parquet(path(registry_dir, "model_aliases"))
+    return planned

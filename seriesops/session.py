@@ -53,15 +53,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/seriesops/{job}/{uuid.uuid4().hex}"
 
 
-def checkpoint_available(spark: SparkSession) -> bool:
-    """Whether reliable checkpoints can be written: the shared folder is named (and then used)."""
-    try:
-        ensure_checkpoint_dir(spark)
-    except RuntimeError:
-        return False
-    return True
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's checkpoint directory at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():

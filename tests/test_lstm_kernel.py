@@ -52,4 +52,4 @@ def test_seeded_fit_is_repeatable_and_beats_the_mean():
     assert a.loss == b.loss
     pred = lstm.predict(a.weights, x[cut:])
     assert np.mean((pred - y[cut:]) ** 2) < np.var(y[cut:])
-    assert a.val_loss[a.best_epoch] == min(a.val_loss)
+    assert a.val_loss[a.best_epoch - 1] == min(a.val_loss)

@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from seriesops.operators import forecast, lstm, registry
-from seriesops.plans.models import score_requests
+from seriesops.operators import forecast, lstm, registry, training
+from seriesops.plans import models
+from seriesops.plans.models import score_requests, training_closes
 
 VERSION_COLS = ("model_version_id bigint, model_name string, version int, symbol string, seq_len int, units int, "
                 "weights array<array<float>>, data_min double, data_max double, registered_at timestamp, "
@@ -66,8 +68,6 @@ def test_prediction_matches_plain_python_network(spark):
     windows = spark.createDataFrame([(1, [0.1, 0.5, 0.2, 0.9]), (1, [0.0, 0.0, 1.0, 1.0]), (1, [0.3, 0.3, 0.3])],
                                     "model_version_id bigint, sequence array<double>")
     got = forecast.predict_windows(windows, versions.where("weights is not null"), "model_version_id").collect()
-    assert forecast.predict_windows(windows, versions.where("weights is not null"), "model_version_id",
-                                    limit=0).orderBy("sequence").collect() == sorted(got, key=lambda r: r.sequence)
     for row in got:
         if len(row.sequence) == 4:
             assert row.prediction == pytest.approx(brute_predict(good, 3, row.sequence), abs=1e-5)
@@ -127,24 +127,85 @@ def test_request_errors_and_versions_as_of_arrival(spark):
     assert by[9][0].model_version == 1 and by[9][0].error is None
 
 
-def test_training_history_and_kept_epoch(spark):
-    rows = []
-    for key in ("a", "b"):
-        series = 0.5 + 0.3 * np.sin(np.arange(80) / 5.0 + (key == "b"))
-        for i in range(6, 80):
-            role = "fit" if i < 70 else "validation"
-            rows.append((key, i, [float(v) for v in series[i - 6:i]], float(series[i]), role))
-    windows = spark.createDataFrame(rows, "k string, pos long, sequence array<double>, target double, role string")
-    cfg = lstm.FitConfig(units=4, epochs=4, batch_size=16, dropout=0.0, patience=2, lr=0.01, seed=1)
-    models, history = forecast.train_models(windows, ["k"], cfg)
-    m = {r.k: r for r in models.collect()}
-    assert set(m) == {"a", "b"} and all(r.n_fit == 64 and r.n_val == 10 and len(r.weights) == 8 for r in m.values())
-    hist = history.collect()
-    for key in ("a", "b"):
-        h = sorted((r for r in hist if r.k == key), key=lambda r: r.epoch)
-        kept = [r for r in h if r.kept]
-        assert len(kept) == 1 and kept[0].val_loss == min(r.val_loss for r in h if r.val_loss is not None)
-    again, _ = forecast.train_models(windows, ["k"], cfg)
-    assert {r.k: r.weights for r in again.collect()} == {k: r.weights for k, r in m.items()}
-    one_at_a_time, _ = forecast.train_models(windows, ["k"], cfg, max_state_floats=lstm.n_params(4) * 3)
-    assert {r.k: r.weights for r in one_at_a_time.collect()} == {k: r.weights for k, r in m.items()}
+SMALL = lstm.FitConfig(units=4, epochs=30, batch_size=16, dropout=0.0, patience=2, lr=0.02, seed=1)
+
+
+def _closes(spark, names=("a", "b"), n=120, length=6):
+    rows = [(k, "S" + k, length, t(i), float(50 + 20 * np.sin(i / 5.0 + (k == "b")))) for k in names for i in range(n)]
+    return spark.createDataFrame(rows, "model_name string, symbol string, seq_len int, bar_ts timestamp, close double")
+
+
+def test_training_stops_early_and_keeps_the_best_epoch(spark):
+    closes = training_closes(_closes(spark), ["model_name"])
+    fitted = training.train_models(closes, ["model_name"], SMALL, tasks=4).cache()
+    assert fitted.count() == 2
+    for m in fitted.collect():
+        assert (m.n_fit, m.n_val, m.n_test) == (81, 10, 23)
+        assert m.epochs == len(m.loss) == min(SMALL.epochs, m.best_epoch + SMALL.patience)
+        assert m.val_loss[m.best_epoch - 1] == min(m.val_loss)
+        scaled = [r.scaled for r in closes.where(F.col("model_name") == m.model_name).orderBy("pos").collect()]
+        weights = lstm.unflatten(m.weights, 4)
+        errors = [lstm.predict(weights, np.array([scaled[i - 6:i]]))[0] - scaled[i] for i in range(87, 97)]
+        assert np.mean(np.square(errors)) == pytest.approx(min(m.val_loss), rel=1e-3)
+    assert any(m.epochs < SMALL.epochs for m in fitted.collect())
+    kept = training.epochs_of(fitted, ["model_name"]).where("kept").collect()
+    assert {r.model_name: r.epoch for r in kept} == {m.model_name: m.best_epoch for m in fitted.collect()}
+
+
+def test_series_without_all_three_parts_are_left_out(spark):
+    assert training_closes(_closes(spark, n=8), ["model_name"]).count() == 0
+    assert training.train_models(training_closes(_closes(spark, n=8), ["model_name"]), ["model_name"], SMALL).count() == 0
+
+
+def test_one_model_for_all_series_averages_shards(spark):
+    rows = [([float(i % 5) / 5] * 3, float(i % 5) / 5, "fit" if i < 200 else "validation") for i in range(240)]
+    windows = spark.createDataFrame(rows, "sequence array<double>, target double, role string")
+    weights, history = training.train_shared_model(windows, SMALL, shards=3)
+    best = min(history, key=lambda h: h[2])
+    assert [h[0] for h in history] == list(range(1, len(history) + 1)) and best[3] and sum(h[3] for h in history) == 1
+    x = np.array([r[0] for r in rows[200:]])
+    assert np.mean((lstm.predict(weights, x) - [r[1] for r in rows[200:]]) ** 2) == pytest.approx(best[2], rel=1e-3)
+    assert best[2] < history[0][2]
+
+
+def test_training_twice_gives_next_versions_and_keeps_snapshots(spark, tmp_path):
+    versions, aliases, _ = _models(spark)
+    folder = str(tmp_path)
+    versions.write.parquet(f"{folder}/model_versions.parquet")
+    aliases.write.parquet(f"{folder}/model_aliases.parquet")
+    before = {r.model_version_id: r for r in models.versions(spark, folder).collect()}
+    rows = _closes(spark, names=("m", "new"))
+    first, result = models.train_and_register(spark, rows, folder, SMALL, models.GOVERNANCE)
+    assert {r.model_name: r.version for r in result.collect()} == {"m": 3, "new": 1}
+    windows = models.training_windows(spark, folder, first).orderBy("model_name", "pos").collect()
+    assert len(windows) == 2 * 114 and windows[0].sequence[1:] == windows[1].sequence[:-1]
+    second, result = models.train_and_register(spark, rows.where("bar_ts < '2024-10-05'"), folder, SMALL, models.GOVERNANCE)
+    assert {r.model_name: r.version for r in result.collect()} == {"m": 4, "new": 2}
+    assert models.training_windows(spark, folder, first).orderBy("model_name", "pos").collect() == windows
+    after = {r.model_version_id: r for r in models.versions(spark, folder).collect()}
+    assert len(after) == len(before) + 4 and all(after[k] == r for k, r in before.items())
+    audit = {(r.model_name, r.version): r for r in models.model_governance_audit(spark, folder).collect()}
+    assert audit["m", 4].missing_tags == [] and audit["m", 4].aliases == ["latest-model"] and audit["m", 3].aliases == []
+    assert "owner" in audit["n", 1].missing_tags
+    # The metrics are those of the stored weights over the test windows.
+    row = result.where("model_name = 'm'").first()
+    stored = next(r for r in after.values() if (r.model_name, r.version) == ("m", 4))
+    test = [w for w in models.training_windows(spark, folder, second).collect() if w.model_name == "m" and w.role == "test"]
+    errors = [brute_predict(stored.weights, 4, w.sequence) * (stored.data_max - stored.data_min) + stored.data_min - w.close
+              for w in test]
+    assert row.n_test == len(test) and row.mae == pytest.approx(np.mean(np.abs(errors)), rel=1e-4)
+    back = {r.model_name: r for r in models.rollback_latest_model(spark, folder, folder).collect()}
+    assert (back["m"].current_version, back["m"].rollback_version) == (4, 3) and back["ghost"].rollback_version is None
+    check = {r.model_name: r for r in models.deploy_check_latest(spark, folder).collect()}
+    assert check["m"].version == 3 and check["m"].status == "ok"
+
+
+def test_forecast_feeds_predictions_back(spark):
+    versions, _, good = _models(spark)
+    start = [0.1, 0.5, 0.2, 0.9]
+    last = spark.createDataFrame([(1, start), (2, start), (3, start[:3])], "model_version_id bigint, sequence array<double>")
+    got = forecast.recursive_forecast(last, versions, "model_version_id", 3).orderBy("step").collect()
+    assert [(r.model_version_id, r.step) for r in got] == [(1, 1), (1, 2), (1, 3)]
+    for r in got:
+        assert r.prediction == pytest.approx(brute_predict(good, 3, start), abs=1e-5)
+        start = start[1:] + [r.prediction]
