@@ -14,26 +14,35 @@ from pyspark.sql import functions as F
 from seriesops.plans.tables import table
 from seriesops.session import ensure_checkpoint_dir
 
-#: Lines in a run that counts as repeated, and words in a single line that counts by itself.
+#: Lines in a run that counts as repeated, and words in a line or in two neighbouring ones that count by themselves.
 RUN, LONG_LINE = 3, 50
 
 
-def _windows(lines: Column, run: int, long_line: int) -> Column:
-    """(start, size, fingerprint and its line, content) of each window of lines and of each long line; blank windows are left out."""
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-    several = F.transform(
-        F.when(F.size(lines) >= run, F.sequence(F.lit(0), F.size(lines) - run)),
-        lambda i: F.struct(i.alias("start"), F.lit(run).alias("size"), F.array_min(F.slice(hashes, i + 1, run)).alias("fingerprint"), (i + F.array_position(F.slice(hashes, i + 1, run), F.array_min(F.slice(hashes, i + 1, run))).cast("int") - 1).alias("at"), F.xxhash64(F.slice(hashes, i + 1, run)).alias("content"), F.exists(F.slice(lines, i + 1, run), lambda x: F.trim(x) != "").alias("counts")),
-    )
-    one = F.transform(lines, lambda x, i: F.struct(i.alias("start"), F.lit(1).alias("size"), F.xxhash64(x).alias("fingerprint"), i.alias("at"), F.xxhash64(x).alias("content"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) >= long_line - 1).alias("counts")))
-    return F.filter(F.concat(F.coalesce(several, F.filter(one, lambda x: F.lit(False))), one), lambda x: x["counts"])
+def _windows(near: list[Column], run: int, long_line: int) -> Column:
+    """(start, size, fingerprint and its line, content) of the run, long pair and long line that begin with ``near``; blank ones are left out."""
+
+    def sized(size: int, counts: Column) -> Column:
+        own = F.array(*[x["hash"] for x in near[:size]])
+        least = F.array_min(own)
+        window = F.struct(F.col("start"), F.lit(size).alias("size"), least.alias("fingerprint"), (F.col("start") + F.array_position(own, least).cast("int") - 1).alias("at"), F.xxhash64(own).alias("content"))
+        return F.when(near[size - 1].isNotNull() & counts, window)
+
+    words = [x["words"] for x in near]
+    # A blank line doesn't make a pair with a long one, which counts by itself.
+    pair = (words[0] > 0) & (words[1] > 0) & (words[0] + words[1] >= long_line)
+    return F.array_compact(F.array(sized(run, F.array_max(F.array(*words[:run])) > 0), sized(2, pair), sized(1, words[0] >= long_line)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, long_line: int = LONG_LINE) -> DataFrame:
     """``id`` and ``lines``, the sorted numbers (from 0) of the lines to delete, of every document that has any."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
-    windows = lines.select("id", F.explode(_windows(F.col("lines"), run, long_line)).alias("w")).select("id", "w.start", "w.size", "w.fingerprint", "w.at", "w.content").checkpoint()
+    counted = lines.select("id", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))).alias("lines"))
+    # Each line side by side with the next ones, so that the work grows with the lines and not with their square.
+    ahead = [f"ahead{i}" for i in range(max(run, 2))]
+    beside = counted.select("id", *[F.slice("lines", i + 1, F.size("lines")).alias(x) for i, x in enumerate(ahead)])
+    placed = beside.select("id", F.posexplode(F.arrays_zip(*ahead)).alias("start", "near"))
+    windows = placed.select("id", F.explode(_windows([F.col("near")[x] for x in ahead], run, long_line)).alias("w")).select("id", "w.start", "w.size", "w.fingerprint", "w.at", "w.content").checkpoint()
     place = F.struct("id", "at")
     shared = windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("fingerprint")
     near = windows.join(shared, "fingerprint", "left_semi")
@@ -46,7 +55,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, long_line: int = LONG_LINE) -> DataFrame:
     """All rows and columns of ``docs``, with lines deleted from the text that repeat an earlier run of lines.
 
-    A run repeats if ``run`` lines or more, or one line of ``long_line`` words or more, are equal to lines that
+    A run repeats if ``run`` lines or more, or one or two lines of ``long_line`` words or more, are equal to lines that
     start earlier: in a document with a smaller id, or further up in the same one. Runs of blank lines do not
     count. A document may end up empty but keeps its row. Null texts and rows without an id stay as they are. Rows
     that repeat an id must repeat its text.

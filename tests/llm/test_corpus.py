@@ -54,6 +54,15 @@ def test_repeated_runs_of_lines_go(docs, texts):
     assert len(got) == len(texts) and got[37]["text"] == "" and got[39]["text"] is None and got[0]["id"] == "other"
 
 
+def test_two_repeated_lines_go_if_they_are_long_together(spark):
+    """Invented lines of 30 to 49 words, none of which is long enough alone."""
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    a, b, c = line("a", 30), line("b", 49), line("c", 19)
+    rows = [(1, f"{a}\n{b}\nx\n{a}x\n{c}\n{b}\n"), (2, f"y\n{a}\n{b}\nz"), (3, f"{a}x\n{c}\nz"), (4, f"{b}\n\nz"), (5, f"{b}\n{a}")]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {2: "y\nz"}
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     got = {r[0]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: simhash.fingerprint((t or "").encode()) for i, t in texts.items()}
