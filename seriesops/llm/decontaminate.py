@@ -2,7 +2,8 @@
 
 Documents are read as overlapping passages, weighed by TF-IDF over the terms of the benchmark. A randomised singular
 value decomposition of all passages gives a latent space in which terms that occur together are close. A passage
-whose cosine with an item is high there is a candidate. It counts if the longest common subsequence of words covers
+whose cosine with an item is high there is a candidate, and so is any place where an item's first words stand in a
+row: among many other words a short item has a low cosine even if it is there word for word. A candidate counts if the longest common subsequence of words covers
 enough of the item and the item's last words, its answer, are among them.
 
 Each document is read where it lies: what tasks send on are sums with a row for each term, and the leaks found.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesops.llm.words import ALPHANUMERIC, TextBlock, lower_latin, split_words, text_blocks
+from seriesops.llm.words import ALPHANUMERIC, TextBlock, lower_latin, run_hashes, split_words, text_blocks
 from seriesops.plans.tables import table
 from seriesops.session import ship_package
 
@@ -27,8 +28,11 @@ RANK, EXTRA = 256, 16
 #: Share of documents from which a term counts as common, and terms of each item that stay even if common.
 COMMON, KEPT_TERMS = 0.01, 8
 COSINE, COVERED, ANSWER_WORDS, ANSWERED = 0.6, 0.7, 5, 0.6
-#: Items that one pass over the documents looks for.
-ITEMS = 2_000
+#: Passages of items that one pass over the documents looks for. Many more than ``RANK`` blur each other in the latent
+#: space, and even items that are there word for word are missed.
+ASKED = 3 * RANK // 2
+#: First words of an item that make a candidate of any place that has them in a row.
+LEAD = 8
 
 
 def common_words(item: list[int], text: list[int]) -> int:
@@ -134,9 +138,47 @@ def latent_space(sums: np.ndarray, sketch: np.ndarray, rank: int) -> np.ndarray:
     return left[:, :rank]
 
 
-def _leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def _words(items: list[tuple[int, str]]) -> TextBlock:
     texts = [np.frombuffer(t.encode(), np.uint8) for _, t in items]
-    own = split_words(lower_latin(np.concatenate(texts)), np.append(0, np.cumsum([len(t) for t in texts])), ALPHANUMERIC)
+    return split_words(lower_latin(np.concatenate(texts)), np.append(0, np.cumsum([len(t) for t in texts])), ALPHANUMERIC)
+
+
+def passes(items: list[tuple[int, str]]) -> list[list[tuple[int, str]]]:
+    """The items in groups of about ``ASKED`` passages."""
+    if not items:
+        return []
+    group = np.cumsum(-(-np.diff(_words(items).first) // STEP)) // (ASKED + 1)
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(items)]
+    return [items[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def _leads(own: TextBlock) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each number of first words, the sorted hashes of these runs and their items."""
+    words, width = own.hashes(), np.minimum(LEAD, np.diff(own.first))
+    found = {}
+    for n in np.unique(width).tolist():
+        item = np.flatnonzero(width == n)
+        runs = run_hashes(words, own.first[item], own.first[item] + n)
+        order = np.argsort(runs, kind="stable")
+        found[n] = runs[order], item[order]
+    return found
+
+
+def _led(block: TextBlock, words: np.ndarray, leads: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
+    """Row, word within it and item of every place where an item's first words stand."""
+    for n, (runs, items) in leads.items():
+        start = np.arange(max(0, len(words) - n + 1))
+        here = run_hashes(words, start, start + n)
+        at = np.searchsorted(runs, here)
+        for word in np.flatnonzero(runs[np.minimum(at, len(runs) - 1)] == here).tolist():
+            row = int(np.searchsorted(block.first, word, side="right")) - 1
+            if word + n <= block.first[row + 1]:
+                for item in items[at[word] : np.searchsorted(runs, here[word], side="right")].tolist():
+                    yield row, word - int(block.first[row]), item
+
+
+def _leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    own = _words(items)
     item_words = [own.hashes()[a:b].tolist() for a, b in zip(own.first, own.first[1:])]
     terms = np.unique(own.hashes())
     counts = _sums(docs, 1, lambda b: _document_counts(b, terms), len(terms) + 1)[:, 0]
@@ -160,7 +202,18 @@ def _leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     passage, query = queries.vectors(space)
     asked = np.searchsorted(queries.first, passage, side="right") - 1
     query /= np.maximum(np.linalg.norm(query, axis=1, keepdims=True), 1e-12)
-    ids = [i for i, _ in items]
+    ids, leads = [i for i, _ in items], _leads(own)
+
+    def covered_share(block: TextBlock, words: np.ndarray, row: int, start: int, item: list[int]) -> float | None:
+        """Share of the item's words around the passage from word ``start``, if it is a leak."""
+        first, start = int(block.first[row]), max(0, start - len(item))
+        region = words[first + start : min(first + start + 2 * (STEP + len(item)), int(block.first[row + 1]))].tolist()
+        there = set(region)
+        if sum(w in there for w in item) < COVERED * len(item):
+            return None  # a subsequence can't be longer
+        covered = common_words(item, region) / len(item)
+        answer = item[-ANSWER_WORDS:]
+        return covered if covered >= COVERED and common_words(answer, region) >= ANSWERED * len(answer) else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,17 +227,15 @@ def _leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                     near = values[begin : begin + 4096] @ query.T
                     for p, q in zip(*(x.tolist() for x in np.nonzero(near >= COSINE))):
                         row = int(np.searchsorted(found.first, at[begin + p], side="right")) - 1
-                        item, first = int(asked[q]), int(block.first[row])
-                        words, start = item_words[item], int(at[begin + p] - found.first[row]) * STEP
-                        start = max(0, start - len(words))
-                        region = found.words[first + start : min(first + start + 2 * (STEP + len(words)), int(block.first[row + 1]))].tolist()
-                        there = set(region)
-                        if sum(w in there for w in words) < COVERED * len(words):
-                            continue  # a subsequence can't be longer
-                        covered = common_words(words, region) / len(words)
-                        answer = words[-ANSWER_WORDS:]
-                        if covered >= COVERED and common_words(answer, region) >= ANSWERED * len(answer):
-                            out.append((rows.column(0)[row].as_py(), ids[item], float(near[p, q]), covered))
+                        covered = covered_share(block, found.words, row, int(at[begin + p] - found.first[row]) * STEP, item_words[asked[q]])
+                        if covered is not None:
+                            out.append((rows.column(0)[row].as_py(), ids[asked[q]], float(near[p, q]), covered))
+                for row, word, item in _led(block, found.words, leads):
+                    covered = covered_share(block, found.words, row, word, item_words[item])
+                    if covered is not None:
+                        step = found.first[row] + word // STEP
+                        near = values[(at >= step - 1) & (at <= step + 1)] @ query[asked == item].T
+                        out.append((rows.column(0)[row].as_py(), ids[item], float(near.max(initial=0)), covered))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["id", "item_id", "cosine", "covered"])
 
     return docs.mapInArrow(search, "id long, item_id long, cosine double, covered double")
@@ -194,7 +245,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """``id``, ``item_id``, ``cosine`` and ``covered`` (share of the item's words) of every leak, once for each pair.
 
     Null and empty texts hold nothing, and items without words are in nothing. The benchmark is read by the driver,
-    as benchmarks are written by hand, and searched for in blocks of ``ITEMS`` items.
+    as benchmarks are written by hand, and searched for in as many passes as its length takes.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -202,8 +253,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     asked = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(F.col("text").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]"))
     items = [tuple(r) for r in asked.distinct().orderBy("item", "text").collect()]
     found = spark.createDataFrame([], "id long, item_id long, cosine double, covered double")
-    for at in range(0, len(items), ITEMS):
-        found = found.unionAll(_leaks(texts, items[at : at + ITEMS]))
+    for group in passes(items):
+        found = found.unionAll(_leaks(texts, group))
     return found.groupBy("id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("covered").alias("covered"))
 
 

@@ -133,6 +133,16 @@ def test_leaked_and_altered_items_are_found(spark, texts):
     assert {(r["id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 3)}
 
 
+def test_verbatim_items_of_a_large_benchmark_are_found(spark):
+    """Made-up texts of words as unequally common as in a language; each holds one of 2,000 items word for word."""
+    rng = np.random.default_rng(11)
+    body = lambda n: " ".join(f"w{x}" for x in np.minimum(rng.zipf(1.3, n), 5000))
+    items = [(i, body(int(rng.integers(15, 60)))) for i in range(2000)]
+    rows = [(i, f"{body(int(rng.integers(20, 90)))} {item} {body(40)}") for i, item in items]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), spark.createDataFrame(items, "item_id long, text string"))
+    assert {i for i, _ in items} <= {r["id"] for r in found.collect() if r["id"] == r["item_id"]}
+
+
 @pytest.mark.parametrize("score, name, least", [(quality.score_quality, "quality", 0.95), (toxicity.score_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, score, name, least):
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
