@@ -4,29 +4,31 @@ One model is counted over accepted URLs, one over rejected ones. Each predicts a
 to ``ORDER`` of them, and leans on a longer context the more often that context was seen. A URL is allowed if the
 accepted model's log-likelihood a byte exceeds the rejected model's by a threshold calibrated on URLs that were
 kept out of the counts.
+
+Counts are exact and stay in Spark tables, which grow with the different contexts of the URLs. What a byte adds to a
+score depends on it and the ``ORDER`` bytes before it alone, so it is worked out once for each such run of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from seriesops.llm.words import column_bytes, mixed
+from seriesops.llm.words import column_bytes
 from seriesops.plans.tables import table
-from seriesops.session import ship_package
+from seriesops.session import ensure_checkpoint_dir, ship_package
 
 #: (verdict, host, path): a rule holds for its host, all subdomains, and paths that begin with its own.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 ORDER = 5
-#: Counts are kept under hashed contexts, so a model has this many numbers however many URLs it has seen.
-CELLS = 1 << 18
+#: Runs of bytes are numbers with this base: a digit is a byte + 1, or 0 before the text.
+BASE = 257
+#: Shares into which the URLs with the same run are dealt, as a common host's runs stand in very many.
+SHARES = 16
 #: Sightings of a context after which it weighs as much as all shorter ones together.
 LEAN = 2.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,86 +51,56 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def _cells(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each context length, the cell of every byte's context and of the context with the byte."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    context = np.zeros(len(data), np.uint64)
-    for order in range(ORDER + 1):
-        if order:
-            before = np.zeros(len(data), np.uint64)  # 0 stands for what lies before the text
-            before[order:] = data[:-order].astype(np.uint64) + np.uint64(1)
-            before[place < order] = 0
-            context = context * np.uint64(257) + before
-        base = mixed(context * np.uint64(8) + np.uint64(order + 1))
-        yield (base % np.uint64(CELLS)).astype(np.int64), (mixed(base + data + np.uint64(1)) % np.uint64(CELLS)).astype(np.int64)
-
-
-@dataclass
-class UrlModel:
-    """Counts of contexts, and of contexts with the next byte, for rejected (0) and accepted (1) URLs."""
-
-    contexts: np.ndarray
-    followed: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """Log-likelihood a byte under the accepted model minus that under the rejected one; 0 for empty texts."""
-        data, offsets = column_bytes(column)
-        chance = np.full((2, len(data)), 1 / 256)
-        for context, followed in _cells(data, offsets):
-            seen = self.contexts[:, context]
-            chance = (np.minimum(self.followed[:, followed], seen) + LEAN * chance) / (seen + LEAN)
-        total = np.concatenate([[0.0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
-        return (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(1, np.diff(offsets))
-
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every byte of a text the run that ends with it, with the text's other columns."""
+    for batch in batches:
+        data, offsets = column_bytes(batch.column("text"))
+        size = np.diff(offsets)
+        place = np.arange(len(data)) - np.repeat(offsets[:-1], size)
+        run = data.astype(np.int64) + 1
+        for back in range(1, ORDER + 1):
+            before = np.zeros(len(data), np.int64)
+            before[back:] = data[:-back].astype(np.int64) + 1
+            run += np.where(place >= back, before, 0) * BASE**back
+        row = pa.array(np.repeat(np.arange(batch.num_rows), size))
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(row), pa.array(run), batch.column("yes").take(row), batch.column("no").take(row)], ["key", "run", "yes", "no"])
 
-def _score(urls: DataFrame, model: UrlModel) -> DataFrame:
-    schema = StructType([*urls.schema, StructField("score", DoubleType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch.column("text")))], [*batch.schema.names, "score"])
+def score_urls(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``score``: log-likelihood a byte under the accepted model minus that under the rejected one.
 
-    return urls.mapInArrow(run, schema)
-
-
-def fit_url_model(labelled: DataFrame) -> UrlModel:
-    """Count both models over column ``text`` of all rows, with boolean ``accepted``, and calibrate the threshold.
-
-    Every fifth row by the text's hash is left out of the counts. Over those, the threshold makes the shares of
-    wrongly judged accepted and rejected URLs add up to the least. Without rows of both kinds it stays 0.
+    Columns ``yes`` and ``no`` say how often each ``text``, which must not repeat, counts as accepted and rejected.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, CELLS), np.int64)
-        for batch in batches:
-            for accepted in (0, 1):
-                own = batch.filter(batch.column("accepted") if accepted else pc.invert(batch.column("accepted")))
-                data, offsets = column_bytes(own.column("text"))
-                for context, followed in _cells(data, offsets):
-                    sums[accepted, 0] += np.bincount(context, minlength=CELLS)
-                    sums[accepted, 1] += np.bincount(followed, minlength=CELLS)
-        cell = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(sums.ravel()[cell])], ["cell", "n"])
-
-    ship_package(labelled.sparkSession)
-    held_out = F.pmod(F.crc32("text"), F.lit(5)) == 0
-    counted = labelled.where(~held_out).select("text", "accepted").mapInArrow(count, "cell long, n long")
-    cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # 4 * CELLS rows at most
-    sums = np.zeros(4 * CELLS)
-    sums[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float)
-    model = UrlModel(*sums.reshape(2, 2, CELLS).swapaxes(0, 1).copy())
+    ship_package(texts.sparkSession)
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    runs = keyed.select("key", "text", "yes", "no").mapInArrow(_runs, "key long, run long, yes long, no long")
+    counts = runs.groupBy("run").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    tails = F.array(*[F.struct(F.lit(n).alias("order"), (F.col("run") % BASE ** (n + 1)).alias("tail")) for n in range(ORDER + 1)])
+    by_order = counts.select("run", "yes", "no", F.explode(tails).alias("t")).select("run", "yes", "no", "t.order", "t.tail")
+    followed = by_order.groupBy("order", "tail").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).withColumn("context", F.expr(f"tail div {BASE}"))
+    contexts = followed.groupBy("order", "context").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+    known = followed.join(contexts, ["order", "context"]).select("order", "tail", "yes", "no", "all_yes", "all_no")
+    orders = by_order.select("run", "order", "tail").join(known, ["order", "tail"]).groupBy("run").agg(F.array_sort(F.collect_list(F.struct("order", "yes", "no", "all_yes", "all_no"))).alias("orders"))
+    chance = lambda own, seen: F.aggregate("orders", F.lit(1 / 256), lambda c, x: (x[own] + LEAN * c) / (x[seen] + LEAN))
+    gains = orders.select("run", (F.log(chance("yes", "all_yes")) - F.log(chance("no", "all_no"))).alias("gain"))
+    shares = gains.select("run", "gain", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    dealt = runs.select("key", "run", F.pmod("key", F.lit(SHARES)).cast("int").alias("share"))
+    sums = dealt.join(shares, ["run", "share"]).groupBy("key").agg(F.avg("gain").alias("score"))
+    return keyed.join(sums, "key").select(*texts.columns, "score")
+
+
+def best_threshold(judged: DataFrame) -> float:
+    """The score at which the shares of wrongly judged accepted and rejected URLs add up to the least; 0 without both kinds."""
     # Scores in steps of a hundredth within -10 to 10: some two thousand rows at most.
     step = F.round(F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col("score"))), 2)
-    judged = _score(labelled.where(held_out).select("text", "accepted"), model)
-    steps = judged.groupBy(step.alias("score")).agg(F.sum(F.col("accepted").cast("double")).alias("yes"), F.sum((~F.col("accepted")).cast("double")).alias("no")).orderBy("score").toPandas()
-    if len(steps) and steps["yes"].sum() and steps["no"].sum():
-        missed = np.cumsum(np.append(0, steps["yes"])) / steps["yes"].sum() + 1 - np.cumsum(np.append(0, steps["no"])) / steps["no"].sum()
-        edges = np.concatenate([[steps["score"].iloc[0] - 0.01], steps["score"], [steps["score"].iloc[-1] + 0.01]])
-        best = np.flatnonzero(missed == missed.min())
-        best = best[len(best) // 2]  # the middle of the cuts that judge equally well
-        model.threshold = float((edges[best] + edges[best + 1]) / 2)
-    return model
+    steps = judged.groupBy(step.alias("score")).agg(F.sum("yes").cast("double").alias("yes"), F.sum("no").cast("double").alias("no")).orderBy("score").toPandas()
+    if not len(steps) or not steps["yes"].sum() or not steps["no"].sum():
+        return 0.0
+    missed = np.cumsum(np.append(0, steps["yes"])) / steps["yes"].sum() + 1 - np.cumsum(np.append(0, steps["no"])) / steps["no"].sum()
+    edges = np.concatenate([[steps["score"].iloc[0] - 0.01], steps["score"], [steps["score"].iloc[-1] + 0.01]])
+    best = np.flatnonzero(missed == missed.min())
+    best = best[len(best) // 2]  # the middle of the cuts that judge equally well
+    return float((edges[best] + edges[best + 1]) / 2)
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -137,14 +109,20 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     The rules' own verdicts are what the models learn from. A URL that is null or has neither host nor path is
     allowed unless a rule says otherwise. Repeated rows each get a row.
     """
-    ship_package(pages.sparkSession)
+    ensure_checkpoint_dir(pages.sparkSession)
     host, path = host_and_path(F.col(url_col))
     parts = pages.select(F.col(id_col).cast("long").alias("id"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
-    model = fit_url_model(parts.where("found is not null").select("text", (F.col("found.verdict") == "allow").alias("accepted")))
-    scored = _score(parts.select("id", "host", "path", "text", F.col("found.rule").alias("rule"), F.col("found.verdict").alias("ruled")), model)
-    judged = F.when((F.col("text") == "") | (F.col("score") >= model.threshold), "allow").otherwise("block")
-    return scored.select("id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "score")
+    ruled = F.col("found.verdict")
+    texts = parts.where("text != ''").groupBy("text").agg(F.count_if(ruled == "allow").alias("allowed"), F.count_if(ruled == "block").alias("blocked"))
+    # Every fifth URL by its hash is left out of the counts and calibrates the threshold.
+    held_out = F.pmod(F.crc32("text"), F.lit(5)) == 0
+    count = lambda name: F.when(held_out, 0).otherwise(F.col(name)).cast("long")
+    scores = score_urls(texts.select("text", "allowed", "blocked", count("allowed").alias("yes"), count("blocked").alias("no"))).checkpoint()
+    threshold = best_threshold(scores.where(held_out).select("score", F.col("allowed").alias("yes"), F.col("blocked").alias("no")))
+    scored = parts.join(scores.select("text", "score"), "text", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    judged = F.when((F.col("text") == "") | (F.col("score") >= threshold), "allow").otherwise("block")
+    return scored.select("id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(ruled, judged).alias("verdict"), "score")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,29 @@ def test_url_parts_rules_and_odd_urls(spark):
     assert (got[1]["host"], got[1]["path"], got[2]["verdict"], got[4]["host"], got[4]["verdict"]) == ("a.example.net", "/en/1", "block", "", "allow")
 
 
+def test_url_scores_are_exact_for_many_contexts(spark):
+    """Invented URLs with more different contexts than a table of fixed size would keep apart."""
+    rng = random.Random(2)
+    rows = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789/", k=30)), i % 3 % 2, i % 3 // 2) for i in range(10_000)]
+    seen = {}
+    parts = lambda t: ((k, [("\0" * 5 + t)[k + 5 - n : k + 5] for n in range(6)], t[k]) for k in range(len(t)))
+    for t, yes, no in rows:
+        for _, contexts, byte in parts(t):
+            for n, c in enumerate(contexts):
+                for key in ((n, c), (n, c, byte)):
+                    old = seen.get(key, (0, 0))
+                    seen[key] = (old[0] + no, old[1] + yes)
+    got = {r["text"]: r["score"] for r in urls.score_urls(spark.createDataFrame(rows, "text string, yes long, no long")).collect()}
+    for t, _, _ in rows[:300]:
+        total = 0.0
+        for _, contexts, byte in parts(t):
+            chance = [1 / 256, 1 / 256]
+            for n, c in enumerate(contexts):
+                chance = [(seen[n, c, byte][m] + 2 * chance[m]) / (seen[n, c][m] + 2) for m in (0, 1)]
+            total += np.log(chance[1] / chance[0])
+        assert got[t] == pytest.approx(total / len(t), abs=1e-9)
+
+
 def test_vectors_link_like_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((20, 16))
