@@ -1,9 +1,9 @@
 """Line dedup: delete runs of lines that already stand in an earlier place, with built-in functions alone.
 
-Lines are compared by their hashes. Of every window of ``run`` neighbouring lines the smallest hash is a
-fingerprint (winnowing), so two equal runs of that many lines always share one. Fingerprints that occur more than
-once lead to the places worth comparing. From there matches extend both ways, for as long as the next window of
-lines repeats too. Of equal windows the first by document and line stays; lines that a later one covers go.
+Lines are compared by their hashes. Every run of neighbouring lines that is long enough to count is a window, and
+equal windows meet by a hash of all their lines. The smallest line hash of a window is its fingerprint: windows whose
+fingerprint stands in one place only are left out early. Of equal windows the first by document and line stays; lines
+that a later one covers go, so a longer repeated passage goes as a chain of overlapping windows.
 """
 
 from __future__ import annotations
