@@ -43,7 +43,6 @@ _LETTERS, _DIGITS = _characters("L"), _characters("N")
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The vocabulary's own split of a text into words: English endings, letters, single digits, other signs.
 _WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_SPACE}{_LETTERS}{_DIGITS}]+")
-_SPECIAL = re.compile(r"(<\|\w+\|>)")
 _NO_PAIR = np.int32(2**31 - 1)
 _REMEMBERED = 400_000
 _LONG = 64
@@ -64,6 +63,8 @@ class WordBpe:
             spec = json.load(file)
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.sign = os.path.commonprefix(list(self.special)) if self.special else None
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.tokens = [""] * (1 + max(chain(vocab.values(), self.special.values())))
         for token, i in chain(vocab.items(), self.special.items()):
             self.tokens[i] = token
@@ -146,10 +147,14 @@ class WordBpe:
 
     def split(self, text: str) -> list[str]:
         """A text's words as the vocabulary splits them, special tokens among them."""
+        parts = self.marks.split(text) if self.sign is not None and self.sign in text else [text]
+        return [w for part in parts for w in ([part] if part in self.special else _WORDS.findall(self.normal(part)))]
+
+    @staticmethod
+    def normal(text: str) -> str:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-        parts = _SPECIAL.split(text) if "<|" in text else [text]
-        return [w for part in parts for w in ([part] if part in self.special else _WORDS.findall(part.lower()))]
+        return text.lower()
 
     def encode(self, block: TextBlock, known: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a block and where each text's ids begin and end.

@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Text that is worked on at once: its arrays stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
+#: Bytes up to which ``run_hashes`` tells all words apart; far longer ones can differ in a pattern that it does not see.
+LONG_WORD = 256
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
@@ -64,7 +67,10 @@ _CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each pair, from one running sum over all values."""
+    """A 64-bit hash of values[start:end] for each pair, from one running sum over all values.
+
+    Meant for runs of up to a few hundred values.
+    """
     n = len(values)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(values * _powers(_MULTIPLIER, n)[:n], dtype=np.uint64, out=total[1:])
@@ -82,7 +88,11 @@ class TextBlock:
     first: np.ndarray  #: words of row r are first[r] to first[r + 1]
 
     def hashes(self) -> np.ndarray:
-        return run_hashes(_CODES[self.data], self.starts, self.ends)
+        """A 64-bit hash of each word."""
+        out = run_hashes(_CODES[self.data], self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            out[i] = xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]])
+        return out
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
