@@ -215,6 +215,23 @@ def drift_status(psi: Column, warning: float = WARNING_THRESHOLD, critical: floa
     return F.when(psi >= critical, "critical").when(psi >= warning, "warning").otherwise("ok")
 
 
+def monitored(baseline: DataFrame, current: DataFrame, keys: Sequence[str], value: str = "x") -> DataFrame:
+    """PSI, status and counts of every group with values on both sides."""
+    return psi_table(baseline, current, keys, value).select(
+        *keys, "psi", drift_status(F.col("psi")).alias("status"), "n_baseline", "n_current", "n_out_of_range"
+    )
+
+
+def history_trend(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, run_ts, psi, status, first_critical) of all stored runs, each counted once.
+
+    ``first_critical`` is the earliest run whose status was critical, on all rows of its group, or null.
+    """
+    runs = history.select(*keys, "run_ts", "psi", "status").dropDuplicates([*keys, "run_ts"])
+    first = F.min(F.when(F.col("status") == "critical", F.col("run_ts"))).over(Window.partitionBy(*keys))
+    return runs.withColumn("first_critical", first)
+
+
 def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str], value: str = "x",
                   feature: str = "feature") -> DataFrame:
     """Unpivot feature columns into (keys, feature, value) rows, dropping null and NaN values."""

@@ -10,6 +10,7 @@ from seriesops.operators import drift
 from seriesops.operators.ordering import with_previous
 from seriesops.plans.prices import CLEAN_BARS_CTE, clean_bars, daily_bars
 from seriesops.session import run_dir
+from seriesops.sources import versioned
 
 BASELINE = ("2023-01-01", "2024-01-01")
 CURRENT = ("2024-01-01", "2025-01-01")
@@ -82,35 +83,43 @@ def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars as (symbol, bar_ts, feature, x) for close, volume and return on the previous close."""
     bars = daily_bars(spark, data_dir).select("symbol", "bar_interval", "bar_ts", "close", "volume")
     with_prev = with_previous(bars, ["symbol", "bar_interval"], "bar_ts", "close", "_prev")
-    wide = with_prev.withColumn("ret", F.col("close") / F.col("_prev") - 1)
+    wide = with_prev.withColumn("ret", (F.col("close") - F.col("_prev")) / F.col("_prev"))
     return drift.long_features(wide, ["symbol", "bar_ts"], SERIES_FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, baseline: tuple[str, str], current: tuple[str, str]) -> DataFrame:
     values = series_features(spark, data_dir)
-    table = drift.psi_table(
-        values.where(in_period("bar_ts", *baseline)), values.where(in_period("bar_ts", *current)),
-        ["symbol", "feature"], "x",
-    )
-    return table.select(
-        "symbol", "feature", "psi", drift.drift_status(F.col("psi")).alias("status"),
-        "n_baseline", "n_current", "n_out_of_range",
-    )
+    return drift.monitored(values.where(in_period("bar_ts", *baseline)), values.where(in_period("bar_ts", *current)), ["symbol", "feature"])
 
 
-def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_drift(spark, data_dir, BASELINE, CURRENT)
+def drift_monitor(spark: SparkSession, data_dir: str, history_dir: str | None = None, run_ts: str = CURRENT[1]) -> DataFrame:
+    """Compare both periods, add the result with its run time to the table ``drift_history``, and return it.
 
+    ``history_dir`` keeps the history; a fresh folder is taken if not given. A run that is repeated counts once in the trend.
+    """
+    history_dir = history_dir or run_dir(spark, "drift_history")
+    found = feature_drift(spark, data_dir, BASELINE, CURRENT).withColumn("run_ts", utc_ts(run_ts))
+    written = versioned.commit(spark, history_dir, append={"drift_history": found})
+    return spark.read.parquet(f"{history_dir}/{written.tables['drift_history'][-1]}").drop("run_ts")
 
-def feature_drift_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_drift(spark, data_dir, ROLLING_BASELINE, LATEST_QUARTER)
 
+def backfill_drift_history(values: DataFrame, runs: DataFrame, history_dir: str) -> versioned.Version:
+    """Add past monitoring runs to the history, all in one pass over the values of ``series_features``.
+
+    ``runs`` has the columns run_ts, baseline_start, baseline_end, current_start and current_end; periods are half-open.
+    """
+    in_run = lambda side: values.join(F.broadcast(runs), (F.col("bar_ts") >= F.col(f"{side}_start")) & (F.col("bar_ts") < F.col(f"{side}_end")))
+    found = drift.monitored(in_run("baseline"), in_run("current"), ["symbol", "feature", "run_ts"])
+    return versioned.commit(values.sparkSession, history_dir, append={"drift_history": found})
 
-def run_drift_monitor(spark: SparkSession, data_dir: str, history_path: str | None = None) -> str:
-    """One monitoring run: compute drift_monitor and append it, stamped with the run time, to the history table."""
-    target = history_path or run_dir(spark, "drift_history") + "/history"
-    drift_monitor(spark, data_dir).withColumn("run_ts", F.current_timestamp()).write.mode("append").parquet(target)
-    return target
+
+def drift_history_trend(spark: SparkSession, history_dir: str) -> DataFrame:
+    """PSI of each stored run per series and feature, and the run where its status first turned critical."""
+    return drift.history_trend(versioned.read(spark, history_dir, "drift_history"), ["symbol", "feature"])
+
+
+def feature_drift_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_drift(spark, data_dir, ROLLING_BASELINE, LATEST_QUARTER)
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views under their names.
@@ -194,7 +203,7 @@ DETECT_DRIFT_SQL = _psi_sql(
 _SERIES_VALUES = """
 SELECT symbol, bar_ts, f.feature, f.x FROM (
   SELECT symbol, bar_ts, close, volume,
-         close / lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) - 1 AS ret
+         (close - lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts)) / lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) AS ret
   FROM clean WHERE bar_interval = '1d'
 ) t, LATERAL (VALUES ('close', close), ('volume', volume::DOUBLE), ('ret', ret)) f(feature, x)
 WHERE f.x IS NOT NULL AND NOT isnan(f.x)

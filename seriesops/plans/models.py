@@ -217,7 +217,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 5) -> Da
 
 def naive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test windows of the sequence tables with the previous close as the forecast."""
-    seqs = prices.prepare_sequence_tables(spark, data_dir).where(F.col("dataset") == "test")
+    seqs = prices.sequence_rows(spark, data_dir).where(F.col("dataset") == "test")
     clean = prices.clean_bars(spark, data_dir).select("symbol", "bar_interval", "bar_ts", "close")
     prev = with_previous(clean, prices.KEYS, "bar_ts", "close", "prev_close")
     return seqs.join(prev.select("symbol", "bar_interval", F.col("bar_ts").alias("ts"), "prev_close"),

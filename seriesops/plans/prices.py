@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from seriesops.functions.timecols import in_period, utc_month
 from seriesops.operators import risk, series
 from seriesops.plans.tables import path
+from seriesops.session import run_dir
 from seriesops.sources import bars as bars_src
+from seriesops.sources import sequences, versioned
 
 KEYS = bars_src.SERIES_KEY
 WINDOW = series.DEFAULT_WINDOW
@@ -28,8 +30,11 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(spark, data_dir).where(F.col("bar_interval") == "1d")
 
 
-def land_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(spark, data_dir)
+def land_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean bar table and the quarantine under ``out_dir``, a fresh folder if not given, and return the clean bars."""
+    out_dir = out_dir or run_dir(spark, "land_bars")
+    written = bars_src.write_landing(raw_bars(spark, data_dir), out_dir)
+    return versioned.read_version(spark, out_dir, written, "bars_clean")
 
 
 def bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +83,33 @@ def rolling_sequences(spark: SparkSession, data_dir: str, length: int = WINDOW)
     return windows.select(*KEYS, "pos", "sequence", F.col("scaled").alias("target"))
 
 
-def prepare_sequence_tables(spark: SparkSession, data_dir: str, length: int = WINDOW,
-                            ratio: float = RATIO) -> DataFrame:
+def sequence_rows(spark: SparkSession, data_dir: str, length: int = WINDOW, ratio: float = RATIO) -> DataFrame:
+    """Scaled windows of all series with their side of the split."""
     seqs, _ = series.prepare_sequences(clean_bars(spark, data_dir), KEYS, length=length, ratio=ratio)
     return seqs
 
 
+def prepare_sequence_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write train, test, scaler and rejected-series tables under ``out_dir``, a fresh folder if not given, and return the windows.
+
+    All inputs are landed once, so the four tables agree even if bars arrive meanwhile.
+    """
+    out_dir = out_dir or run_dir(spark, "sequence_tables")
+    landed = versioned.commit(spark, out_dir, replace={"bars_clean": clean_bars(spark, data_dir).select(*KEYS, "bar_ts", "close")})
+    clean = versioned.read_version(spark, out_dir, landed, "bars_clean")
+    seqs, scaler = series.prepare_sequences(clean, KEYS, length=WINDOW, ratio=RATIO)
+    written = sequences.write_sequence_tables(seqs, scaler, series.rejected_series(clean, KEYS, WINDOW, RATIO), out_dir, as_json=False)
+    sides = [versioned.read_version(spark, out_dir, written, name).select(*seqs.columns) for name in ("train_set", "test_set")]
+    return sides[0].unionByName(sides[1])
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_sequence_tables(spark, data_dir).select(*KEYS, "pos", "dataset")
+    return sequence_rows(spark, data_dir).select(*KEYS, "pos", "dataset")
 
 
 def validation_split(spark: SparkSession, data_dir: str, length: int = WINDOW, ratio: float = RATIO) -> DataFrame:
     clean = clean_bars(spark, data_dir)
-    seqs = prepare_sequence_tables(spark, data_dir, length, ratio).where(F.col("dataset") == "train")
+    seqs = sequence_rows(spark, data_dir, length, ratio).where(F.col("dataset") == "train")
     sizes = series.split_sizes(series.series_counts(clean, KEYS), length, ratio)
     return series.validation_split(seqs, KEYS, sizes, length).select(*KEYS, "pos", "role")
 
@@ -100,11 +119,11 @@ def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.refit_scaler(prepare_sequence_tables(spark, data_dir), KEYS)
+    return series.refit_scaler(sequence_rows(spark, data_dir), KEYS)
 
 
 def sequence_table_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = series.sequence_to_json(prepare_sequence_tables(spark, data_dir))
+    seqs = series.sequence_to_json(sequence_rows(spark, data_dir))
     return seqs.select(*KEYS, "pos", "dataset", "sequence_json", "target", "target_unscaled")
 
 
@@ -130,10 +149,11 @@ def max_drawdown(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
     return risk.max_drawdown(clean, KEYS)
 
 
-def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the risk report under ``out_dir``, a fresh folder if not given, in place of the previous one, and return it."""
+    out_dir = out_dir or run_dir(spark, "risk_report")
     clean = clean_bars(spark, data_dir).select(*KEYS, "bar_ts", "close")
-    return risk.risk_report(clean, KEYS)
-
+    return versioned.read_version(spark, out_dir, versioned.commit(spark, out_dir, replace={"risk_report": risk.risk_report(clean, KEYS)}), "risk_report")
 
 
 def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:

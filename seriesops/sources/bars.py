@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesops.functions.timecols import utc_ts
+from seriesops.sources import versioned
 
 BAR_KEY = ["symbol", "bar_interval", "bar_ts"]
 SERIES_KEY = ["symbol", "bar_interval"]
@@ -157,24 +158,18 @@ def land_increment(current: DataFrame | None, new_raw: DataFrame) -> DataFrame:
     return land_bars(fresh)
 
 
-def write_landing(spark: SparkSession, bars: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the clean bar table and the quarantine table; overwriting makes a rerun idempotent."""
-    clean_path, quarantine_path = f"{out_dir}/bars_clean", f"{out_dir}/bars_quarantine"
-    land_bars(bars).write.mode("overwrite").parquet(clean_path)
-    bar_quarantine(bars).write.mode("overwrite").parquet(quarantine_path)
-    return {"clean": clean_path, "quarantine": quarantine_path}
+def write_landing(bars: DataFrame, root: str) -> versioned.Version:
+    """Replace the tables ``bars_clean`` and ``bars_quarantine`` under ``root``, both at once."""
+    return versioned.commit(bars.sparkSession, root, replace={"bars_clean": land_bars(bars), "bars_quarantine": bar_quarantine(bars)})
 
 
-def land_new_files(spark: SparkSession, clean_path: str | None, new_files: list[str], out_path: str,
-                   quarantine_path: str | None = None) -> DataFrame:
-    """Incremental rerun: fold new raw files into the clean table at ``clean_path``, writing ``out_path``.
+def land_new_files(spark: SparkSession, root: str, new_files: list[str], step: tuple[str, int] | None = None) -> versioned.Version:
+    """Fold new raw files into the clean table under ``root`` and add their invalid rows to the quarantine, both at once.
 
-    A new path is written each time (the clean table is an immutable snapshot), so readers of
-    the previous snapshot are never disturbed.
+    With ``step``, the job's name and a number that grows with every delivery, a repeated call changes nothing.
     """
-    new_raw = read_bars(spark, new_files)
-    current = spark.read.parquet(clean_path) if clean_path else None
-    land_increment(current, new_raw).write.mode("overwrite").parquet(out_path)
-    if quarantine_path:
-        bar_quarantine(new_raw).write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(out_path)
+    new_raw, base = read_bars(spark, new_files), versioned.version(spark, root)
+    current = versioned.read_version(spark, root, base, "bars_clean") if "bars_clean" in base.tables else None
+    return versioned.commit(
+        spark, root, replace={"bars_clean": land_increment(current, new_raw)}, append={"bars_quarantine": bar_quarantine(new_raw)}, step=step, base=base
+    )

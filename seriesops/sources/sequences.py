@@ -1,4 +1,4 @@
-"""Stored sequence tables: write with an audit column and snapshots, read back strictly, diff snapshots."""
+"""Stored sequence tables: write all of them at once with an audit column, read them back strictly, compare versions."""
 
 from __future__ import annotations
 
@@ -8,42 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesops.sources import versioned
+
 SEQUENCE_KEY = ["symbol", "bar_interval", "pos"]
 COMPARED = ["dataset", "sequence", "target", "target_unscaled", "ts"]
 
 
-def write_sequence_tables(seqs: DataFrame, out_dir: str, as_json: bool = True,
-                          snapshot: str | None = None) -> dict[str, str]:
-    """Write ``train_set`` and ``test_set`` (replacing data and schema) with ``update_timestamp_utc``.
+def write_sequence_tables(seqs: DataFrame, scaler: DataFrame, rejected: DataFrame, root: str, as_json: bool = True) -> versioned.Version:
+    """Replace the tables ``train_set``, ``test_set``, ``scaler`` and ``rejected`` under ``root``, all at once.
 
-    With ``as_json`` the window is stored as JSON array text. With ``snapshot``, the same rows are
-    also kept under ``snapshots/snapshot=<name>`` so later runs can diff or reload them.
+    Rows get the write time as ``update_timestamp_utc``. With ``as_json`` windows are stored as JSON array text. Each write is
+    a version of its own, and ``versioned.read`` returns any of them for a later comparison.
     """
+    spark, root = seqs.sparkSession, root.rstrip("/")
+    base = versioned.version(spark, root)
     stamped = seqs.withColumn("update_timestamp_utc", F.current_timestamp())
     if as_json:
         stamped = stamped.withColumn("sequence", F.to_json("sequence"))
-    paths = {}
-    for name in ("train", "test"):
-        target = f"{out_dir}/{name}_set"
-        stamped.where(F.col("dataset") == name).write.mode("overwrite").parquet(target)
-        paths[name] = target
-    if snapshot:
-        snap = f"{out_dir}/snapshots"
-        stamped.withColumn("snapshot", F.lit(snapshot)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(snap)
-        paths["snapshots"] = snap
-    return paths
-
-
-def write_scaler(scaler: DataFrame, out_dir: str) -> str:
-    target = f"{out_dir}/scaler"
-    scaler.write.mode("overwrite").parquet(target)
-    return target
-
-
-def read_snapshot(spark: SparkSession, out_dir: str, snapshot: str) -> DataFrame:
-    """One snapshot of the sequence tables; the partition filter prunes every other snapshot."""
-    return spark.read.parquet(f"{out_dir}/snapshots").where(F.col("snapshot") == snapshot)
+    parts = versioned.write_parts(stamped, root, F.col("dataset"))
+    written = {f"{name}_set": [parts[name]] for name in ("train", "test") if name in parts}
+    empty = {f"{name}_set": stamped.limit(0) for name in ("train", "test") if name not in parts}
+    return versioned.commit(spark, root, replace={"scaler": scaler, "rejected": rejected, **empty}, folders=written, base=base)
 
 
 def parsed_sequence(df: DataFrame, col: str = "sequence") -> Column:

@@ -11,7 +11,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 @dataclass
@@ -49,6 +49,18 @@ def version(spark: SparkSession, root: str, number: int | None = None) -> Versio
     return Version(**json.loads(spark.read.text(_version_path(root, number), wholetext=True).first()[0]))
 
 
+def write_parts(rows: DataFrame, root: str, by: Column) -> dict[str, str]:
+    """Write rows in one pass to a folder for each value of ``by`` and return the folders, which count once committed.
+
+    Values must be few, not null, and plain enough for a file name.
+    """
+    spark, fresh = rows.sparkSession, f"data/{uuid.uuid4().hex}"
+    rows.withColumn("part", by).write.partitionBy("part").parquet(f"{root}/{fresh}")
+    fs, path = _files(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(path(f"{root}/{fresh}"))]
+    return {n.removeprefix("part="): f"{fresh}/{n}" for n in names if n.startswith("part=")}
+
+
 def read(spark: SparkSession, root: str, name: str, number: int | None = None) -> DataFrame:
     """A table as of the given version, or as it is now."""
     return read_version(spark, root, version(spark, root, number), name)
@@ -65,11 +77,14 @@ def commit(
     root: str,
     replace: dict[str, DataFrame] | None = None,
     append: dict[str, DataFrame] | None = None,
+    folders: dict[str, list[str]] | None = None,
     step: tuple[str, int] | None = None,
     base: Version | None = None,
 ) -> Version:
     """Replace some tables and add rows to others, all at once; other tables stay as they are.
 
+    ``folders`` sets tables to folders that hold their rows already, such as those of ``write_parts``.
+
     ``step`` names a job and the number of its step: one that has been committed already is not written again, so
     repeating a job after a stop is safe. ``base`` is the version that the new rows were made from, the current one if
     not given. A commit by another job since then raises ``CommitConflict``, and nothing changes.
@@ -78,7 +93,7 @@ def commit(
     base = base or version(spark, root)
     if step and base.done.get(step[0], -1) >= step[1]:
         return base
-    tables, fresh = dict(base.tables), f"data/{uuid.uuid4().hex}"
+    tables, fresh = base.tables | (folders or {}), f"data/{uuid.uuid4().hex}"
     for name, rows in (replace or {}).items():
         rows.write.parquet(f"{root}/{fresh}/{name}")
         tables[name] = [f"{fresh}/{name}"]

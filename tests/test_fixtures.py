@@ -382,3 +382,10 @@ def test_a_long_series_is_split_when_rows_come_partitioned_by_series(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 3995 and len(sizes) >= 6
+
+
+def test_drift_history_names_the_first_critical_run(spark):
+    rows = [("a", 1, 0.0, "ok"), ("a", 2, 0.5, "critical"), ("a", 3, 0.9, "critical"), ("a", 3, 0.9, "critical"), ("b", 1, 0.1, "warning")]
+    history = spark.createDataFrame(rows, "symbol string, run_ts int, psi double, status string")
+    got = sorted(map(tuple, drift.history_trend(history, ["symbol"]).select("symbol", "run_ts", "first_critical").collect()))
+    assert got == [("a", 1, 2), ("a", 2, 2), ("a", 3, 2), ("b", 1, None)]

@@ -1,5 +1,6 @@
 """Sources and sinks: landing reruns, stored sequence tables, strict JSON lines, declared schemas."""
 
+import json
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesops.operators import series
 from seriesops.plans import prices
 from seriesops.sources import bars as bars_src
-from seriesops.sources import documents, sequences
+from seriesops.sources import documents, sequences, versioned
 from tests.conftest import data_dir
 from tests.oracle import rows_of_spark
 
@@ -17,18 +18,53 @@ from tests.oracle import rows_of_spark
 def test_landing_rerun_and_incremental_fold(spark):
     raw = prices.raw_bars(spark, data_dir("odd"))
     out = tempfile.mkdtemp(prefix="land-")
-    paths = bars_src.write_landing(spark, raw, out)
-    first = rows_of_spark(spark.read.parquet(paths["clean"]))
-    bars_src.write_landing(spark, raw, out)
-    assert rows_of_spark(spark.read.parquet(paths["clean"])) == first
-    early, late = raw.where(F.col("bar_id") % 2 == 0), raw.where(F.col("bar_id") % 2 == 1)
-    part = os.path.join(out, "incoming")
-    early.write.parquet(os.path.join(part, "a"))
-    late.write.parquet(os.path.join(part, "b"))
-    step1 = bars_src.land_new_files(spark, None, [os.path.join(part, "a")], os.path.join(out, "v1"))
-    assert step1.count() > 0
-    step2 = bars_src.land_new_files(spark, os.path.join(out, "v1"), [os.path.join(part, "b")], os.path.join(out, "v2"))
-    assert rows_of_spark(step2.select(*bars_src.land_bars(raw).columns)) == first
+    table = lambda root, name="bars_clean": rows_of_spark(versioned.read(spark, root, name))
+    bars_src.write_landing(raw, out)
+    first, refused = table(out), table(out, "bars_quarantine")
+    bars_src.write_landing(raw, out)
+    assert table(out) == first == rows_of_spark(prices.land_bars(spark, data_dir("odd"), tempfile.mkdtemp(prefix="land-")))
+    new = tempfile.mkdtemp(prefix="land-new-")
+    for step in (0, 1):
+        raw.where(F.col("bar_id") % 2 == step).write.parquet(os.path.join(new, "incoming", str(step)))
+        for _ in range(2):  # a repeated delivery changes nothing
+            bars_src.land_new_files(spark, new, [os.path.join(new, "incoming", str(step))], ("deliveries", step))
+    assert table(new) == first and table(new, "bars_quarantine") == refused
+
+
+def _sequence_tables(spark, out, shift=0.0):
+    clean = prices.clean_bars(spark, data_dir("odd")).withColumn("close", F.col("close") + shift)
+    seqs, scaler = series.prepare_sequences(clean, prices.KEYS, length=5, ratio=0.8)
+    sequences.write_sequence_tables(seqs, scaler, series.rejected_series(clean, prices.KEYS, 5, 0.8), out)
+    return seqs
+
+
+def test_readers_see_all_new_tables_or_none(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="seq-")
+    names = ["train_set", "test_set", "scaler", "rejected"]
+    tables = lambda number=None: [rows_of_spark(versioned.read(spark, out, name, number)) for name in names]
+    _sequence_tables(spark, out)
+    before = tables()
+    # Made up for the test: the job is killed after its data is written, at each of the two last moments.
+    for target, name in ((versioned, "_publish"), (json, "dumps")):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(target, name, lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
+            _sequence_tables(spark, out, 1.0)
+        assert tables() == before
+    _sequence_tables(spark, out, 1.0)
+    after = tables()
+    assert all(a != b for a, b in zip(after[:3], before[:3])) and tables(1) == before
+
+
+def test_commits_that_cross_do_not_hide_each_other(spark):
+    out = tempfile.mkdtemp(prefix="commits-")
+    one = lambda n: spark.range(n)
+    base = versioned.commit(spark, out, replace={"a": one(2)})
+    versioned.commit(spark, out, append={"a": one(3)}, replace={"b": one(1)})
+    with pytest.raises(versioned.CommitConflict):
+        versioned.commit(spark, out, replace={"a": one(9)}, base=base)
+    assert versioned.read(spark, out, "a").count() == 5 and versioned.read(spark, out, "a", 1).count() == 2
+    with pytest.raises(LookupError):
+        versioned.read(spark, out, "c")
 
 
 def test_declared_schema_mismatch_fails(spark):
@@ -38,20 +74,15 @@ def test_declared_schema_mismatch_fails(spark):
         bars_src.read_bars(spark, os.path.join(folder, "t"))
 
 
-def test_sequence_tables_round_trip_and_snapshot(spark):
-    clean = prices.clean_bars(spark, data_dir("odd"))
-    seqs, scaler = series.prepare_sequences(clean, prices.KEYS, length=5, ratio=0.8)
+def test_sequence_tables_round_trip(spark):
     out = tempfile.mkdtemp(prefix="seq-")
-    paths = sequences.write_sequence_tables(seqs, out, as_json=True, snapshot="v1")
-    sequences.write_scaler(scaler, out)
-    train, test = spark.read.parquet(paths["train"]), spark.read.parquet(paths["test"])
+    seqs = _sequence_tables(spark, out)
+    train, test = versioned.read(spark, out, "train_set"), versioned.read(spark, out, "test_set")
     assert dict(train.dtypes)["sequence"] == "string" and "update_timestamp_utc" in train.columns
     back = sequences.read_sequence_tables(train, test, 5)
     assert back.where(~F.col("valid")).count() == 0
     assert rows_of_spark(back.select("symbol", "bar_interval", "pos", "dataset", "sequence", "target")) == \
         rows_of_spark(seqs.select("symbol", "bar_interval", "pos", "dataset", "sequence", "target"))
-    snap = sequences.read_snapshot(spark, out, "v1")
-    assert snap.count() == seqs.count()
     assert sequences.sequence_changes(seqs, seqs).count() == 0
 
 
