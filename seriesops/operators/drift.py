@@ -20,12 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesops.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 10
 WARNING_THRESHOLD = 0.1
 CRITICAL_THRESHOLD = 0.2
 MIN_SHARE = 1e-6
 APPROX_ACCURACY = 10_000
 IN_GROUP_LIMIT = 1_000_000
+#: Size of the sketch that narrows down exact quantiles, and how far from one its bounds are taken, as a share of the values.
+SKETCH_SIZE, SKETCH_MARGIN = 1024, 0.005
 
 
 def _usable(x: Column) -> Column:
@@ -44,48 +48,45 @@ def _attach(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
     return out.where(F.col(cols[0]).isNotNull()) if how == "inner" else out
 
 
-def ranked_values(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Usable values with their exact 0-based rank within their series, without grouping a series.
+def value_cells(values: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Per series: ``n`` and ``bounds``, values between which one of the wanted quantiles very likely lies.
 
-    Values are range-partitioned and sorted by (keys, value), so a large series spans many
-    partitions. Each partition numbers its rows; a small table of per-partition counts gives every
-    (series, partition) the number of that series' rows in earlier partitions.
+    The bounds come from a sketch of bounded size. They are stored, because a sketch made again may differ.
     """
-    keys = list(keys)
-    x = values.where(_usable(F.col(value))).select(*keys, F.col(value).alias("_x"))
-    ordered = (
-        x.repartitionByRange(*keys, "_x").sortWithinPartitions(*keys, "_x")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
-    blocks = ordered.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_rid").alias("_r0"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    return ordered.join(offsets, [*keys, "_pid"], "inner").select(
-        *keys, "_x", (F.col("_off") + F.col("_rid") - F.col("_r0")).alias("_rank")
-    )
+    ensure_checkpoint_dir(values.sparkSession)
+    around = sorted({min(1.0, max(0.0, p + side)) for p in probs for side in (-SKETCH_MARGIN, SKETCH_MARGIN)})
+    sketched = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(value, F.lit(SKETCH_SIZE)).alias("sketch")).where("n > 0")
+    bounds = F.kll_sketch_get_quantile_double("sketch", F.array(*map(F.lit, around)))
+    return sketched.select(*keys, "n", F.array_distinct(bounds).alias("bounds")).checkpoint()
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Per series: (_qk, _q), the index and value of each probability's quantile, interpolated linearly between the order statistics
-    around position p * (n - 1), computed from exact ranks (``ranked_values``)."""
+    """Per series: ``i`` and ``q``, number and value of each probability's quantile.
+
+    It is interpolated linearly between the order statistics around position p * (n - 1). Values are counted between the
+    bounds of ``value_cells``. The counts tell in which of these cells a wanted order statistic lies, whatever the sketch's
+    error, and only the values of such cells are put in order, each cell by itself.
+    """
     keys = list(keys)
-    ranked = ranked_values(values, keys, value)
-    sizes = values.where(_usable(F.col(value))).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(k).alias("i"), F.lit(float(p)).alias("p")) for k, p in enumerate(probs)])
-    pos = sizes.select(*keys, "_n", F.explode(wanted).alias("_kp")).select(
-        *keys, F.col("_kp.i").alias("_qk"), (F.col("_kp.p") * (F.col("_n") - 1)).alias("_h"), "_n"
-    ).withColumn("_lo", F.floor("_h").cast("long")).withColumn(
-        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
-    )
-    ranks = pos.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    picked = ranked.join(ranks, [*keys, "_rank"], "left_semi").groupBy(*keys, "_rank").agg(F.first("_x").alias("_v"))
-    lo = picked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    frac = F.col("_h") - F.col("_lo")
-    q = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-    return pos.join(lo, [*keys, "_lo"], "inner").join(hi, [*keys, "_hi"], "inner").select(
-        *keys, F.col("_qk").alias("_qk"), q.alias("_q"))
+    x = values.where(_usable(F.col(value))).select(*keys, F.col(value).cast("double").alias("x"))
+    series = value_cells(x, keys, "x", probs)
+    celled = _attach(x, series.select(*keys, "bounds"), keys).select(*keys, "x", F.size(F.filter("bounds", lambda b: b <= F.col("x"))).alias("cell"))
+    earlier = Window.partitionBy(*keys).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = celled.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("c")).withColumn("first", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+    cells = cells.groupBy(*keys).agg(F.collect_list(F.struct("first", "c", "cell")).alias("cells"))
+
+    places = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+    wanted = series.select(*keys, "n", F.explode(places).alias("w")).select(*keys, "n", "w.i", (F.col("w.p") * (F.col("n") - 1)).alias("at"))
+    sides = F.array(F.floor("at"), F.least(F.floor("at") + 1, F.col("n") - 1))
+    wanted = wanted.select(*keys, "i", (F.col("at") - F.floor("at")).alias("part"), F.posexplode(sides).alias("side", "rank"))
+    own = F.filter("cells", lambda c: (c["first"] <= F.col("rank")) & (F.col("rank") < c["first"] + c["c"]))
+    wanted = _attach(wanted, cells, keys).withColumn("own", F.get(own, F.lit(0))).select(*keys, "i", "part", "side", "own.cell", (F.col("rank") - F.col("own.first")).alias("rank"))
+
+    few = celled.join(wanted.select(*keys, "cell").distinct(), [*keys, "cell"], "left_semi").groupBy(*keys, "cell", "x").agg(F.count(F.lit(1)).alias("c"))
+    upto = few.withColumn("upto", F.sum("c").over(Window.partitionBy(*keys, "cell").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)))
+    found = upto.join(wanted, [*keys, "cell"]).where("rank < upto and rank >= upto - c")
+    ends = found.groupBy(*keys, "i").agg(F.max("part").alias("part"), *[F.max(F.when(F.col("side") == k, F.col("x"))).alias(f"x{k}") for k in (0, 1)])
+    return ends.select(*keys, "i", F.when(F.col("part") == 0, F.col("x0")).otherwise(F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("part")).alias("q"))
 
 
 def largest_group(values: DataFrame, keys: Sequence[str], value: str) -> int:
@@ -100,9 +101,9 @@ def quantile_edges(values: DataFrame, keys: Sequence[str], value: str = "x", buc
     """Per series: ``edges``, the distinct sorted quantiles at probabilities k / buckets.
 
     NaN and null values are dropped first. Groups without values give no row. ``method``:
-    'ranked' (exact, distributed by value ranges, any series size), 'in_group' (exact with
+    'cells' (exact, orders only the values near the wanted ranks, any series size), 'in_group' (exact with
     ``percentile``, which holds one series' distinct values in one task), or 'auto': 'in_group'
-    after checking that the largest series has at most ``in_group_limit`` values, 'ranked'
+    after checking that the largest series has at most ``in_group_limit`` values, 'cells'
     beyond it. ``approx=True`` uses the ``percentile_approx`` sketch instead.
     """
     if buckets < 2:
@@ -110,7 +111,7 @@ def quantile_edges(values: DataFrame, keys: Sequence[str], value: str = "x", buc
     probs = [k / buckets for k in range(buckets + 1)]
     x = F.col(value)
     if method == "auto" and not approx:
-        method = "in_group" if largest_group(values, keys, value) <= in_group_limit else "ranked"
+        method = "in_group" if largest_group(values, keys, value) <= in_group_limit else "cells"
     if approx or method == "in_group":
         q = F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, probs)
         return (
@@ -119,7 +120,7 @@ def quantile_edges(values: DataFrame, keys: Sequence[str], value: str = "x", buc
             .agg(F.array_sort(F.array_distinct(q.cast("array<double>"))).alias("edges"))
         )
     qs = exact_quantiles(values, keys, value, probs)
-    return qs.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.collect_list("_q"))).alias("edges"))
+    return qs.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.collect_list("q"))).alias("edges"))
 
 
 def _bin(x: Column, edges: Column) -> Column:

@@ -140,17 +140,17 @@ def test_edges_keep_distinct_quantiles_and_nan_is_dropped(spark):
     assert edges == sorted(set(edges)) and edges[0] == 1.0 and edges[-1] == 2.0
 
 
-def test_ranked_and_in_group_edges_agree(spark):
+def test_edges_from_cells_and_in_group_agree(spark):
     clean = prices.clean_bars(spark, data_dir("odd"))
     vals = clean.select("symbol", "bar_interval", F.col("close").alias("x"))
-    ranked = {(r.symbol, r.bar_interval): r.edges for r in
-              drift.quantile_edges(vals, ["symbol", "bar_interval"], "x", method="ranked").collect()}
+    cells = {(r.symbol, r.bar_interval): r.edges for r in
+              drift.quantile_edges(vals, ["symbol", "bar_interval"], "x", method="cells").collect()}
     grouped = {(r.symbol, r.bar_interval): r.edges for r in
                drift.quantile_edges(vals, ["symbol", "bar_interval"], "x", method="in_group").collect()}
-    assert ranked.keys() == grouped.keys()
-    for key, edges in ranked.items():
+    assert cells.keys() == grouped.keys()
+    for key, edges in cells.items():
         assert edges == pytest.approx(grouped[key], rel=1e-12)
-    single = drift.quantile_edges(vals.drop("symbol", "bar_interval"), [], "x", method="ranked").collect()[0].edges
+    single = drift.quantile_edges(vals.drop("symbol", "bar_interval"), [], "x", method="cells").collect()[0].edges
     assert single == pytest.approx(drift.quantile_edges(vals.drop("symbol", "bar_interval"), [], "x",
                                                         method="in_group").collect()[0].edges, rel=1e-12)
 
@@ -389,3 +389,15 @@ def test_drift_history_names_the_first_critical_run(spark):
     history = spark.createDataFrame(rows, "symbol string, run_ts int, psi double, status string")
     got = sorted(map(tuple, drift.history_trend(history, ["symbol"]).select("symbol", "run_ts", "first_critical").collect()))
     assert got == [("a", 1, 2), ("a", 2, 2), ("a", 3, 2), ("b", 1, None)]
+
+
+def test_edges_stay_exact_if_the_sketch_is_far_off(spark, monkeypatch):
+    """Made-up values in long runs of equal ones, with bounds that miss most quantiles."""
+    rows = [(i % 2, float((i * i) % 997 if i % 5 else 3)) for i in range(20_000)]
+    values = spark.createDataFrame(rows, "s int, x double").repartition(6)
+    want = {r.s: r.edges for r in drift.quantile_edges(values, ["s"], method="in_group").collect()}
+    for size, margin in ((drift.SKETCH_SIZE, drift.SKETCH_MARGIN), (8, 0.0)):
+        monkeypatch.setattr(drift, "SKETCH_SIZE", size)
+        monkeypatch.setattr(drift, "SKETCH_MARGIN", margin)
+        got = {r.s: r.edges for r in drift.quantile_edges(values, ["s"], method="cells").collect()}
+        assert got.keys() == want.keys() and all(got[s] == pytest.approx(want[s], rel=1e-12) for s in want)
