@@ -11,7 +11,7 @@ from seriesops.functions.text import has_blocked_pattern, numbers
 from seriesops.functions.timecols import utc_date
 from seriesops.operators import answers, retrieval
 from seriesops.plans.tables import path
-from seriesops.sources import documents
+from seriesops.sources import documents, knowledge
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,18 @@ def retrieve_for_benchmark(spark: SparkSession, data_dir: str, k: int = retrieva
     return retrieval.top_k(scores, "item_id", k).select("item_id", "rank", "doc_id", "score")
 
 
+def changed_hits(questions: DataFrame, index_dir: str, old: int, new: int, k: int = retrieval.DEFAULT_TOP_K) -> DataFrame:
+    """Questions that get other documents, or the same in another order, from one version of a saved index than from the other."""
+    sides = []
+    for name, number in (("old_docs", old), ("new_docs", new)):
+        postings, vocab = knowledge.read_index(questions.sparkSession, index_dir, number)
+        hits = retrieval.top_k(retrieval.cosine_scores(questions, postings, vocab, "question_id", F.col("question")), "question_id", k)
+        sides.append(hits.groupBy("question_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "doc_id"))), lambda h: h["doc_id"]).alias(name)))
+    none = F.array().cast("array<string>")
+    both = sides[0].join(sides[1], "question_id", "full_outer").select("question_id", *[F.coalesce(c, none).alias(c) for c in ("old_docs", "new_docs")])
+    return both.where("old_docs != new_docs")
+
+
 def answer_table(spark: SparkSession, data_dir: str, qs: DataFrame,
                  tools: Sequence[answers.Tool] | None = None, query_id: str = "question_id",
                  text: str = "question") -> DataFrame:
