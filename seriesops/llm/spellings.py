@@ -87,7 +87,8 @@ def neighbours(counts: DataFrame, block: int = BLOCK) -> DataFrame:
     tasks = groups.groupBy("least").agg(F.ceil(F.sum(F.col("letters") * F.col("blocks")) / block).alias("tasks"))
     cut = filed.join(groups, keys).withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     cut = cut.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("unit", F.xxhash64(*keys, F.least("own", "met"), F.greatest("own", "met")))
-    dealt = cut.join(tasks, "least").select("word", "n", "least", "tail", "unit", F.signum(F.col("own") - F.col("met")).cast("int").alias("side"), F.pmod("unit", "tasks").alias("task"))
+    # One row for each length of a word: a corpus of n letters has at most the square root of 2 n different ones.
+    dealt = cut.join(F.broadcast(tasks), "least").select("word", "n", "least", "tail", "unit", F.signum(F.col("own") - F.col("met")).cast("int").alias("side"), F.pmod("unit", "tasks").alias("task"))
     # Few bytes, much arithmetic: without a number of partitions, small shuffles end in a few tasks.
     dealt = dealt.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "least", "task")
     found = dealt.groupBy("least", "task").applyInArrow(near_words, "word string, near long, other string, other_n long")
