@@ -193,11 +193,12 @@ def backtest_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     models = registry.serving_models(versions(spark, data_dir), aliases(spark, data_dir))
     rows = model_series(spark, data_dir, models)
-    positioned = with_position(rows, ["model_version_id"], "bar_ts")
-    counts = rows.groupBy("model_version_id").agg(F.count(F.lit(1)).alias("n"))
-    tail = positioned.join(counts, "model_version_id").where(F.col("pos") >= F.col("n") - F.col("seq_len"))
+    # Rows beyond the longest window are dropped in each task before the shuffle, because that bound is a plain number.
+    longest = models.agg(F.max("seq_len")).first()[0] or 0
+    newest_first = Window.partitionBy("model_version_id").orderBy(F.col("bar_ts").desc())
+    tail = rows.withColumn("back", F.row_number().over(newest_first)).where((F.col("back") <= longest) & (F.col("back") <= F.col("seq_len")))
     last = tail.groupBy("model_version_id", "seq_len", "data_min", "data_max").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "close"))).alias("_tail")
+        F.array_sort(F.collect_list(F.struct("bar_ts", "close"))).alias("_tail")
     ).where(F.size("_tail") == F.col("seq_len"))
     windows = last.select(
         "model_version_id",
@@ -280,11 +281,11 @@ def training_history(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = l
     return training.epochs_of(models, prices.KEYS)
 
 
-def pooled_lstm_training(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig()) -> DataFrame:
-    """One shared model over all series: losses per epoch and the epoch kept."""
+def pooled_lstm_training(spark: SparkSession, data_dir: str, cfg: lstm.FitConfig = lstm.FitConfig(), log_dir: str | None = None) -> DataFrame:
+    """One shared model over all series: losses per epoch and the epoch kept. Name the ``log_dir`` of a stopped run to go on with it."""
     closes = series_closes(spark, data_dir)
     windows = with_lookback(closes, prices.KEYS, "pos", "scaled", prices.WINDOW).withColumnRenamed("scaled", "target")
-    _, history = training.train_shared_model(windows.where(F.col("role").isin("fit", "validation")), cfg)
+    _, history = training.train_shared_model(windows.where(F.col("role").isin("fit", "validation")), cfg, log_dir=log_dir)
     return spark.createDataFrame(history, "epoch int, loss double, val_loss double, kept boolean")
 
 

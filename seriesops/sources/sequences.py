@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesops.session import run_dir
 from seriesops.sources import versioned
 
 SEQUENCE_KEY = ["symbol", "bar_interval", "pos"]
 COMPARED = ["dataset", "sequence", "target", "target_unscaled", "ts"]
+BLOCK_ROWS = 8_192
 
 
 def write_sequence_tables(seqs: DataFrame, scaler: DataFrame, rejected: DataFrame, root: str, as_json: bool = True) -> versioned.Version:
@@ -62,30 +66,65 @@ def read_sequence_tables(train: DataFrame, test: DataFrame, length: int) -> Data
     )
 
 
-def sequence_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = SEQUENCE_KEY,
-                     compared: Sequence[str] = COMPARED, image: Sequence[str] = ("dataset", "target",
-                                                                                 "target_unscaled", "ts")) -> DataFrame:
-    """Row-level changes between two snapshots keyed by ``keys``.
+def _exact_parts(c: Column, dtype: T.DataType) -> list[Column]:
+    """Columns whose common hash tells values apart that differ only in where their nulls are."""
+    if isinstance(dtype, T.ArrayType):
+        simple = not isinstance(dtype.elementType, (T.ArrayType, T.StructType))
+        nulls = F.transform(c, lambda v: v.isNull()) if simple else F.transform(c, lambda v: F.xxhash64(*_exact_parts(v, dtype.elementType)))
+        return [c.isNull(), nulls, *([c] if simple else [])]
+    if isinstance(dtype, T.StructType):
+        return [c.isNull(), *[part for f in dtype.fields for part in _exact_parts(c[f.name], f.dataType)]]
+    return [c.isNull(), c]
+
+
+def changed_blocks(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str], block: Sequence[Column]) -> DataFrame:
+    """The blocks ``_b0``, ``_b1``, ... whose rows are not the same in both tables, from one digest per block and table.
+
+    Digests are formed where the rows are read, so only one small row per block and task is shuffled.
+    """
+    names, sides = [f"_b{i}" for i in range(len(block))], []
+    for df in (before, after):
+        row = F.xxhash64(*[part for c in [*keys, *compared] for part in _exact_parts(F.col(c), df.schema[c].dataType)])
+        digest = F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("x"), F.sum(F.shiftright(row, 32)).alias("s")
+        sides.append(df.groupBy(*[b.alias(n) for b, n in zip(block, names)]).agg(F.struct(*digest).alias("digest")))
+    both = sides[0].unionByName(sides[1]).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("sides"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    return both.where("sides = 1 or low != high").select(*names)
+
+
+def sequence_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = SEQUENCE_KEY, compared: Sequence[str] = COMPARED,
+                     image: Sequence[str] = ("dataset", "target", "target_unscaled", "ts"), block: Sequence[Column] | None = None) -> DataFrame:
+    """Row-level changes between two stored snapshots, in which ``keys`` name one row each.
 
     'insert' (after image), 'delete' (before image), and 'update_before' / 'update_after' for keys
-    whose compared columns differ; nulls compare equal to nulls. Unchanged keys give no row.
+    whose compared columns differ; nulls, also in keys, equal nulls. Unchanged keys give no row.
+
+    Rows are compared only in blocks that have changed. ``block`` names a row's block by its keys alone: by default all keys
+    but the last, and the last one, a position, in steps of ``BLOCK_ROWS``. The list of changed blocks is written first, so
+    Spark knows its size when it plans the join: a short one is sent to all tasks, and rows of other blocks are never shuffled.
     """
-    keys = list(keys)
-    b = before.select(*keys, *[F.col(c).alias("b_" + c) for c in compared], F.lit(True).alias("_in_b"))
-    a = after.select(*keys, *[F.col(c).alias("a_" + c) for c in compared], F.lit(True).alias("_in_a"))
-    j = b.join(a, keys, "full_outer")
-    same = F.lit(True)
-    for c in compared:
-        same = same & F.col("b_" + c).eqNullSafe(F.col("a_" + c))
+    keys, spark = list(keys), before.sparkSession
+    block = list(block or [*[F.col(k) for k in keys[:-1]], F.floor(F.col(keys[-1]) / BLOCK_ROWS)])
+    folder = run_dir(spark, "changed_blocks")
+    changed_blocks(before, after, keys, compared, block).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    in_changed = reduce(and_, [b.eqNullSafe(F.col(f"_b{i}")) for i, b in enumerate(block)])
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        rows = df.select(*keys, *compared).join(blocks, in_changed, "left_semi")
+        return rows.select(*[F.col(c).alias(prefix + c) for c in [*keys, *compared]], F.lit(True).alias("_in_" + prefix))
+
+    same_key = reduce(and_, [F.col("b_" + k).eqNullSafe(F.col("a_" + k)) for k in keys])
+    j = side(before, "b_").join(side(after, "a_"), same_key, "full_outer")
+    same = reduce(and_, [F.col("b_" + c).eqNullSafe(F.col("a_" + c)) for c in compared])
 
     def img(prefix: str, kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("change_type"), *[F.col(prefix + c).alias(c) for c in image])
+        return F.struct(*[F.col(prefix + k).alias(k) for k in keys], F.lit(kind).alias("change_type"),
+                        *[F.col(prefix + c).alias(c) for c in image])
 
     changes = (
-        F.when(F.col("_in_b").isNull(), F.array(img("a_", "insert")))
-        .when(F.col("_in_a").isNull(), F.array(img("b_", "delete")))
+        F.when(F.col("_in_b_").isNull(), F.array(img("a_", "insert")))
+        .when(F.col("_in_a_").isNull(), F.array(img("b_", "delete")))
         .when(~same, F.array(img("b_", "update_before"), img("a_", "update_after")))
     )
-    return j.select(*keys, F.explode(changes).alias("_c")).select(
-        *keys, "_c.change_type", *[f"_c.{c}" for c in image]
-    )
+    return j.select(F.inline(changes))

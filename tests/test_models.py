@@ -168,6 +168,34 @@ def test_one_model_for_all_series_averages_shards(spark):
     assert best[2] < history[0][2]
 
 
+def test_a_stopped_shared_training_goes_on_after_its_last_epoch(spark, tmp_path, monkeypatch):
+    rows = [([float(i % 5) / 5] * 3, float(i % 7) / 7, "fit" if i < 200 else "validation") for i in range(240)]
+    windows = spark.createDataFrame(rows, "sequence array<double>, target double, role string")
+    whole, expected = training.train_shared_model(windows, SMALL, shards=3, log_dir=str(tmp_path / "whole"))
+    commit, epochs = training.versioned.commit, []
+
+    def commit_until(last):
+        def run(*args, step=None, **kwargs):
+            if step and step[1] > last:
+                raise KeyboardInterrupt
+            epochs.extend([step[1]] if step else [])
+            return commit(*args, step=step, **kwargs)
+        return run
+
+    log = str(tmp_path / "stopped")
+    monkeypatch.setattr(training.versioned, "commit", commit_until(3))
+    with pytest.raises(KeyboardInterrupt):
+        training.train_shared_model(windows, SMALL, shards=3, log_dir=log)
+    monkeypatch.setattr(training.versioned, "commit", commit_until(99))
+    weights, history = training.train_shared_model(windows.orderBy("target"), SMALL, shards=3, log_dir=log)
+    assert epochs == list(range(1, len(epochs) + 1)) and len(epochs) > 3
+    assert [h[0] for h in history] == [h[0] for h in expected]
+    assert np.array([h[1:3] for h in history]) == pytest.approx(np.array([h[1:3] for h in expected]), rel=1e-4)
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(weights, whole))
+    with pytest.raises(ValueError):
+        training.train_shared_model(windows.limit(230), SMALL, shards=3, log_dir=log)
+
+
 def test_training_twice_gives_next_versions_and_keeps_snapshots(spark, tmp_path):
     versions, aliases, _ = _models(spark)
     folder = str(tmp_path)

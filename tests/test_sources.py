@@ -86,6 +86,24 @@ def test_sequence_tables_round_trip(spark):
     assert sequences.sequence_changes(seqs, seqs).count() == 0
 
 
+def test_only_changed_blocks_are_compared(spark):
+    rows = spark.range(60).select(
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3)).alias("symbol"), F.lit("1d").alias("bar_interval"),
+        F.floor(F.col("id") / 3).alias("pos"), F.lit("train").alias("dataset"), F.array(F.lit(None), F.lit(1.0)).alias("sequence"),
+        F.lit(0.5).alias("target"), F.lit(None).cast("double").alias("target_unscaled"), F.lit(None).cast("timestamp").alias("ts"))
+    here = lambda symbol, pos: F.col("symbol").eqNullSafe(F.lit(symbol)) & (F.col("pos") == pos)
+    # A null that moves within a window, a value that moves to the next column, a row that goes.
+    after = rows.withColumn("sequence", F.when(here("s1", 3), F.array(F.lit(1.0), F.lit(None))).otherwise(F.col("sequence")))
+    after = after.withColumns({"target": F.when(here(None, 12), F.lit(None)).otherwise(F.col("target")),
+                               "target_unscaled": F.when(here(None, 12), F.lit(0.5))}).where(~here("s2", 19))
+    block = [F.col("symbol"), F.floor(F.col("pos") / 5)]
+    found = sequences.changed_blocks(rows, after, sequences.SEQUENCE_KEY, sequences.COMPARED, block).collect()
+    assert {tuple(r) for r in found} == {("s1", 0), (None, 2), ("s2", 3)} and len(found) == 3
+    changes = sequences.sequence_changes(rows, after, block=block)
+    assert sorted((str(r.symbol), r.pos, r.change_type) for r in changes.collect()) == [
+        ("None", 12, "update_after"), ("None", 12, "update_before"), ("s1", 3, "update_after"), ("s1", 3, "update_before"), ("s2", 19, "delete")]
+
+
 def test_golden_jsonl_is_strict(spark):
     folder = tempfile.mkdtemp(prefix="golden-")
     good = os.path.join(folder, "good.jsonl")
