@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from seriesops.functions.text import has_blocked_pattern, numbers
 from seriesops.functions.timecols import utc_date
-from seriesops.operators import answers, retrieval
+from seriesops.operators import answers, mentions, retrieval, risk
+from seriesops.plans import models
 from seriesops.plans.tables import path
-from seriesops.sources import documents, knowledge
+from seriesops.session import run_dir
+from seriesops.sources import bars as bars_src
+from seriesops.sources import documents, knowledge, versioned
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +145,43 @@ def custom_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def symbol_facts(spark: SparkSession, data_dir: str, asked: DataFrame) -> DataFrame:
+    """Each listed symbol that a question names, with the last close and the risk of its series; null without clean bars."""
+    listings = bars_src.read_listings(spark, path(data_dir, "listings"))
+    named = mentions.mentioned_names(asked, listings, "question_id", "question", "symbol")
+    closes = models.symbol_closes(spark, data_dir).join(named.select("symbol").distinct(), "symbol", "left_semi")
+    last = closes.groupBy("symbol").agg(F.max_by("close", "bar_ts").alias("last_close"))
+    facts = risk.risk_report(closes, ["symbol"]).join(last, "symbol")
+    return named.join(facts, "symbol", "left").select("question_id", "symbol", "last_ts", "last_close", "volatility", "max_drawdown")
+
+
+def symbol_facts_tool(facts: DataFrame) -> answers.Tool:
+    """A user tool that gives a question one observation for each symbol it names, from the rows of ``symbol_facts``."""
+    known = F.format_string("%s closed at %.2f on %s; changes spread by %.4f, and the deepest fall took %.4f off the peak.", "symbol", "last_close",
+                            F.date_format("last_ts", "yyyy-MM-dd"), "volatility", "max_drawdown")
+    text = F.when(F.col("last_ts").isNull(), F.concat("symbol", F.lit(" has no prices."))).otherwise(known)
+    rows = facts.select("question_id", text.alias("observation"))
+    return answers.Tool("look_up_symbols", always=True, description="Last price and risk of the symbols named in the question.",
+                        lookup=lambda asked: rows.join(asked.select("question_id"), "question_id", "left_semi"))
+
+
+def answer_symbol_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None, more_tools: Sequence[answers.Tool] = ()) -> DataFrame:
+    """Answer questions that name listed symbols with each one's price and risk, and return these figures.
+
+    The tables ``symbol_facts`` and ``answers`` are written together under ``out_dir``, a fresh folder if not given.
+    Further tools, such as those of ``answers.function_tool``, answer the same questions.
+    """
+    out_dir = out_dir or run_dir(spark, "symbol_answers")
+    asked = answers.screen_inputs(questions(spark, data_dir)).where("accepted").select("question_id", "question")
+    facts_dir = run_dir(spark, "symbol_facts")
+    symbol_facts(spark, data_dir, asked).write.parquet(facts_dir)
+    facts = spark.read.parquet(facts_dir)
+    tools = [*answers.default_tools(), symbol_facts_tool(facts), *more_tools]
+    answered = answer_table(spark, data_dir, asked.join(facts, "question_id", "left_semi"), tools)
+    written = versioned.commit(spark, out_dir, replace={"symbol_facts": facts, "answers": answered})
+    return versioned.read_version(spark, out_dir, written, "symbol_facts")
+
+
 def client_question_load(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = answers.screen_inputs(questions(spark, data_dir))
     routed = answers.route_tools(F.col("question"), answers.default_tools())

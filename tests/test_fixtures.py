@@ -304,6 +304,26 @@ def test_custom_tool_is_routed(spark):
     assert "shout" not in out[2].tools_used
 
 
+def test_python_functions_and_lookups_give_several_observations(spark):
+    def prices_in(text):
+        """Prices a question quotes, one by one."""
+        return [f"Quoted {w}." for w in text.split() if w.isdigit()]
+
+    def count_words(text):
+        return str(len(text.split())) + " words."
+
+    pairs = spark.createDataFrame([(1, "first fact"), (1, "second fact"), (9, "unasked")], "question_id long, observation string")
+    lookup = answers.Tool("facts", always=True, lookup=lambda asked: pairs.join(asked.select("question_id"), "question_id", "left_semi"))
+    tools = [answers.function_tool(prices_in, ["quote"]), answers.function_tool(count_words, always=True), lookup]
+    docs, postings, vocab = _corpus(spark)
+    qs = spark.createDataFrame([(1, "quote 12 and 30"), (2, "say 7"), (3, "quote none")], "question_id long, question string")
+    out = {r.question_id: r for r in answers.answer_questions(qs, docs, postings, vocab, tools).collect()}
+    assert out[1].answer.startswith("Quoted 12. Quoted 30. 4 words. first fact second fact\n")
+    assert out[1].trace[:4] == ["Wanted: Prices a question quotes, one by one.", "Asked: prices_in", "Found: Quoted 12.", "Found: Quoted 30."]
+    assert out[2].tools_used == ["count_words", "facts"] and out[2].answer.startswith("2 words.\n") and out[2].n_trace == 3
+    assert out[3].tools_used == ["prices_in", "count_words", "facts"] and out[3].n_trace == 3
+
+
 def test_keyword_hit_rate(spark):
     items = spark.createDataFrame([("the drift", ["DRIFT"]), ("nothing", ["a1", "b2", "c3"])],
                                   "question string, expected_keywords array<string>")
