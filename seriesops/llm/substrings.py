@@ -5,6 +5,10 @@ minimiser, the smallest hashed run of ``MINIMISER`` words within them. Such wind
 string (a super-k-mer) to the bucket of their minimiser, so a word is sent about three times instead of
 ``WINDOW`` times and equal windows always meet. There, sorting puts equal windows side by side.
 
+Word pairs that are common rank behind rarer ones, so that a window's minimiser is one of its rarest pairs and
+no bucket fills with the windows of a popular one. A sample of the texts tells which pairs are common. It decides
+where windows meet, never which are found.
+
 Only distinct strings of a task travel with their words, with the smallest document that holds them. What a
 bucket finds is joined back to the places by the string's hash, a join whose popular keys Spark can split.
 """
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from seriesops.llm.words import SPACED, TextBlock, mixed, run_hashes, split_words, text_blocks
 from seriesops.plans.tables import table
-from seriesops.session import ship_package
+from seriesops.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 13
 MINIMISER = 2
@@ -30,6 +34,11 @@ MINIMISER = 2
 PACKED = 60
 #: Text whose strings are packed together: more of it compresses better.
 PACKED_BYTES = 24 << 20
+#: Documents per bucket that are read to find common runs of ``MINIMISER`` words.
+SAMPLED = 4
+#: Common runs' hashes in order, and how common each is: 1 for an average bucket's share of all runs, 2 for twice that, 3 for four times, ...
+Common = tuple[np.ndarray, np.ndarray]
+NONE_COMMON: Common = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -40,14 +49,53 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def packed_runs(block: TextBlock, words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grams(words: np.ndarray, k: int) -> np.ndarray:
+    """Hash of each run of k words."""
+    n = len(words) - k + 1
+    return mixed(sum(words[i : i + n] * np.uint64(2 * i + 3) for i in range(k)))
+
+
+def _ranked(grams: np.ndarray, common: Common) -> np.ndarray:
+    """Hashes that put common runs last: how common a run is takes the upper six bits."""
+    ranks = grams >> np.uint64(6)
+    known, degree = common
+    if len(known):
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        ranks |= np.where(known[at] == grams, degree[at], np.uint64(0)) << np.uint64(58)
+    return ranks
+
+
+def common_runs(docs: DataFrame, text_col: str, window: int, buckets: int) -> Common:
+    """The runs of ``MINIMISER`` words that alone would fill an average bucket; there are fewer of them than buckets."""
+    k = min(MINIMISER, window)
+    ensure_checkpoint_dir(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in text_blocks(batch, "text", SPACED):
+                words = block.hashes()
+                if len(words) >= k:
+                    runs, n = np.unique(_grams(words, k), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
+
+    share = min(1.0, SAMPLED * buckets / max(1, docs.count()))
+    texts = docs.select(F.col(text_col).alias("text")).sample(share, seed=1)
+    counts = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
+    average = (counts.agg(F.sum("n")).first()[0] or 0) / buckets
+    found = counts.where(F.col("n") > max(1.0, average)).toPandas()
+    runs = found["run"].to_numpy(np.int64).view(np.uint64)
+    degree = np.minimum(63, 1 + np.log2(found["n"].to_numpy(np.float64) / max(1.0, average))).astype(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], degree[order]
+
+
+def packed_runs(block: TextBlock, words: np.ndarray, window: int, common: Common = NONE_COMMON) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window (as a word's index) of each packed string, its number of windows and its minimiser."""
     none = np.zeros(0, np.int64)
     if len(words) < window:
         return none, none, none.astype(np.uint64)
     k = min(MINIMISER, window)
-    grams = len(words) - k + 1
-    least = _sliding_least(mixed(sum(words[i : i + grams] * np.uint64(2 * i + 3) for i in range(k))), window - k + 1)
+    least = _sliding_least(_ranked(_grams(words, k), common), window - k + 1)
     last = np.repeat(block.first[1:], np.diff(block.first))[: len(least)]
     valid = np.flatnonzero(np.arange(len(least)) + window <= last)
     if not len(valid):
@@ -64,12 +112,12 @@ def packed_runs(block: TextBlock, words: np.ndarray, window: int) -> tuple[np.nd
     return valid[at], length, least[at]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
+def _runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: Common) -> Iterator[tuple]:
     """Of each block of texts: block, then first word, windows, bucket, hash and document of its packed strings."""
     for batch in batches:
         for rows, block in text_blocks(batch, "text", SPACED):
             words = block.hashes()
-            start, length, least = packed_runs(block, words, window)
+            start, length, least = packed_runs(block, words, window, common)
             if len(start):
                 ids = rows.column(0).to_numpy(zero_copy_only=False)[np.searchsorted(block.first, start, side="right") - 1]
                 whole = run_hashes(words, start, start + length + window - 1).view(np.int64)
@@ -81,7 +129,7 @@ def _first_word(block: TextBlock, start: np.ndarray) -> np.ndarray:
     return start - block.first[np.searchsorted(block.first, start, side="right") - 1]
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: Common) -> Iterator[pa.RecordBatch]:
     """For each bucket the distinct strings of each block, with the smallest document of each and whether it has others."""
     space = bytes(32 if b in b"\t\n\x0b\x0c\r" else b for b in range(256))
     press = zstandard.ZstdCompressor(level=6)
@@ -100,7 +148,7 @@ def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         held.clear()
         return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges[:-1]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
 
-    for block, start, length, bucket, whole, ids in _runs(batches, window, buckets):
+    for block, start, length, bucket, whole, ids in _runs(batches, window, buckets, common):
         order = np.lexsort((ids, whole))
         first = np.flatnonzero(np.append(True, np.diff(whole[order]) != 0))
         several = (ids[order][first] != ids[order][np.append(first[1:], len(order)) - 1]).astype(np.uint8)
@@ -118,8 +166,8 @@ def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         yield flush()
 
 
-def _places(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for block, start, _, bucket, whole, ids in _runs(batches, window, buckets):
+def _places(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: Common) -> Iterator[pa.RecordBatch]:
+    for block, start, _, bucket, whole, ids in _runs(batches, window, buckets, common):
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, whole, ids, _first_word(block, start).astype(np.int32))], ["bucket", "string", "id", "start"])
 
 
@@ -182,10 +230,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * partitions
+    common = common_runs(docs, text_col, window, buckets)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    sent = texts.mapInArrow(lambda x: _send(x, window, buckets), "bucket int, packed binary")
+    sent = texts.mapInArrow(lambda x: _send(x, window, buckets, common), "bucket int, packed binary")
     repeated = sent.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(lambda x: _count(x, window), "bucket int, string long, earliest array<long>")
-    places = texts.mapInArrow(lambda x: _places(x, window, buckets), "bucket int, string long, id long, start int")
+    places = texts.mapInArrow(lambda x: _places(x, window, buckets, common), "bucket int, string long, id long, start int")
     flags = F.expr("aggregate(transform(earliest, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
     return (
         places.join(repeated, ["bucket", "string"])

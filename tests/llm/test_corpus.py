@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from seriesops.llm import bpe, decontaminate, embeddings, licences, lines, quality, simhash, substrings, toxicity, urls
+from seriesops.llm.words import SPACED, split_words
 
 DOCS = "doc_id long, text string, id string, n string"
 
@@ -47,6 +48,30 @@ def test_repeated_passages_go_from_later_documents(docs, texts):
     assert got == want and sum(x[1] for x in got.values()) > 150
 
 
+def test_windows_of_a_very_common_pair_go_to_many_buckets(spark):
+    """Invented texts in which every third pair of words is the same; every fifth text repeats a passage of an earlier one."""
+    rng = random.Random(3)
+    body = lambda n: " ".join(f"of the w{rng.randrange(3000)}" for _ in range(n))
+    rows = [body(40) for _ in range(300)]
+    rows = [f"{t} {rows[i - 3][:200]}" if i % 5 == 4 else t for i, t in enumerate(rows)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    data = np.frombuffer("\n".join(rows).encode(), np.uint8)
+    block = split_words(data, np.concatenate([[0], np.flatnonzero(data == 10), [len(data)]]), SPACED)
+
+    def largest(common):
+        _, windows, least = substrings.packed_runs(block, block.hashes(), 13, common)
+        return max(np.bincount((least % np.uint64(64)).astype(int), windows)) / windows.sum()
+
+    assert largest(substrings.common_runs(docs, "text", 13, 64)) < 0.05
+    seen, want = {}, {}
+    for i, t in enumerate(rows):
+        w = t.split()
+        starts = [k for k in range(len(w) - 12) if seen.setdefault(tuple(w[k : k + 13]), i) < i]
+        want[i] = len({j for k in starts for j in range(k, k + 13)})
+    got = {r["id"]: r["n_removed"] for r in substrings.remove_repeated_passages(docs).collect()}
+    assert got == want and sum(map(bool, want.values())) >= 60
+
+
 def test_repeated_runs_of_lines_go(docs, texts):
     got = {r["doc_id"]: r for r in lines.remove_repeated_lines(docs).collect()}
     last = max(texts)
