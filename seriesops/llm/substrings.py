@@ -36,7 +36,7 @@ PACKED = 60
 PACKED_BYTES = 24 << 20
 #: Documents per bucket that are read to find common runs of ``MINIMISER`` words.
 SAMPLED = 4
-#: Common runs' hashes in order, and how common each is: 1 for an average bucket's share of all runs, 2 for twice that, 3 for four times, ...
+#: Common runs' hashes in order, and how common each is: 1 if its windows may fill an average bucket, 2 if they may fill two, 3 for four, ...
 Common = tuple[np.ndarray, np.ndarray]
 NONE_COMMON: Common = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 _NEVER = np.iinfo(np.int64).max
@@ -66,7 +66,7 @@ def _ranked(grams: np.ndarray, common: Common) -> np.ndarray:
 
 
 def common_runs(docs: DataFrame, text_col: str, window: int, buckets: int) -> Common:
-    """The runs of ``MINIMISER`` words that alone would fill an average bucket; there are fewer of them than buckets."""
+    """The runs of ``MINIMISER`` words whose windows alone may fill an average bucket; there are fewer than ``window`` per bucket."""
     k = min(MINIMISER, window)
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -81,7 +81,8 @@ def common_runs(docs: DataFrame, text_col: str, window: int, buckets: int) -> Co
     share = min(1.0, SAMPLED * buckets / max(1, docs.count()))
     texts = docs.select(F.col(text_col).alias("text")).sample(share, seed=1)
     counts = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
-    average = (counts.agg(F.sum("n")).first()[0] or 0) / buckets
+    # A run lies in up to window - k + 1 windows, and can be the minimiser of them all.
+    average = (counts.agg(F.sum("n")).first()[0] or 0) / buckets / (window - k + 1)
     found = counts.where(F.col("n") > max(1.0, average)).toPandas()
     runs = found["run"].to_numpy(np.int64).view(np.uint64)
     degree = np.minimum(63, 1 + np.log2(found["n"].to_numpy(np.float64) / max(1.0, average))).astype(np.uint64)
