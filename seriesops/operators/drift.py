@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesops.functions.timecols import utc_month
 from seriesops.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 10
@@ -30,6 +31,8 @@ APPROX_ACCURACY = 10_000
 IN_GROUP_LIMIT = 1_000_000
 #: Size of the sketch that narrows down exact quantiles, and how far from one its bounds are taken, as a share of the values.
 SKETCH_SIZE, SKETCH_MARGIN = 1024, 0.005
+#: Size of stored sketches, whose ranks are off by less than 0.001 almost always.
+STORED_SKETCH_SIZE, SKETCH_POINTS = 4096, 2000
 
 
 def _usable(x: Column) -> Column:
@@ -211,6 +214,40 @@ def psi_table(baseline: DataFrame, current: DataFrame, keys: Sequence[str], valu
     )
 
 
+def month_sketches(values: DataFrame, keys: Sequence[str], ts: str = "bar_ts", value: str = "x") -> DataFrame:
+    """One mergeable sketch of the usable values per series and UTC calendar ``month``, for ``psi_of_sketches``."""
+    kept = values.where(_usable(F.col(value)))
+    return kept.groupBy(*keys, utc_month(ts).alias("month")).agg(F.kll_sketch_agg_double(value, F.lit(STORED_SKETCH_SIZE)).alias("sketch"))
+
+
+def psi_of_sketches(baseline: DataFrame, current: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """(keys, psi, n_baseline, n_current) of series with sketches on both sides, however many months each side has.
+
+    As ``psi_table``, but edges are values of the baseline, not points between two of them, and each side is counted by
+    ``SKETCH_POINTS`` evenly spaced quantiles. Shares may be off by about 0.001; a bucket with a smaller one may count as empty.
+    """
+    def merged(side: DataFrame, name: str) -> DataFrame:
+        points = F.array(*[F.lit((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS)])
+        whole = side.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", F.lit(STORED_SKETCH_SIZE)).alias("sketch"))
+        return whole.select(*keys, F.col("sketch").alias(f"{name}_sketch"), F.kll_sketch_get_n_double("sketch").alias(f"n_{name}"),
+                            F.kll_sketch_get_quantile_double("sketch", points).alias(name))
+
+    probs = F.array(*[F.lit(k / buckets) for k in range(buckets + 1)])
+    both = merged(baseline, "baseline").join(merged(current, "current"), list(keys)).withColumn(
+        "edges", F.array_sort(F.array_distinct(F.kll_sketch_get_quantile_double("baseline_sketch", probs))))
+    k = F.size("edges") - 1
+    numbers = F.when(k > 0, F.sequence(F.lit(0), k - 1)).otherwise(F.array().cast("array<int>"))
+
+    def share(side: str, bucket: Column) -> Column:
+        own = F.filter(side, lambda x: _in_range(x, F.col("edges")))
+        part = F.filter(own, lambda x: _bin(x, F.col("edges")) == bucket)
+        return F.greatest(F.size(part) / F.greatest(F.size(own), F.lit(1)), F.lit(MIN_SHARE))
+
+    shares = F.transform(numbers, lambda i: F.struct(share("baseline", i).alias("b"), share("current", i).alias("c")))
+    psi = F.aggregate("shares", F.lit(0.0), lambda total, s: total + (s["c"] - s["b"]) * F.ln(s["c"] / s["b"]))
+    return both.withColumn("shares", shares).select(*keys, psi.alias("psi"), "n_baseline", "n_current")
+
+
 def drift_status(psi: Column, warning: float = WARNING_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> Column:
     """'critical' at or above ``critical``, 'warning' at or above ``warning``, else 'ok'."""
     return F.when(psi >= critical, "critical").when(psi >= warning, "warning").otherwise("ok")

@@ -92,6 +92,27 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline: tuple[str, str],
     return drift.monitored(values.where(in_period("bar_ts", *baseline)), values.where(in_period("bar_ts", *current)), ["symbol", "feature"])
 
 
+def store_sketches(spark: SparkSession, data_dir: str, sketch_dir: str) -> versioned.Version:
+    """Replace the table ``month_sketches``: each series' features by month, small enough to compare any two periods at once."""
+    sketches = drift.month_sketches(series_features(spark, data_dir), ["symbol", "feature"])
+    return versioned.commit(spark, sketch_dir, replace={"month_sketches": sketches})
+
+
+def compare_periods(spark: SparkSession, sketch_dir: str, baseline: tuple[str, str], current: tuple[str, str]) -> DataFrame:
+    """PSI and status between two periods of whole months per series and feature, from stored sketches alone."""
+    stored = versioned.read(spark, sketch_dir, "month_sketches")
+    months = lambda period: stored.where((F.col("month") >= F.lit(period[0]).cast("date")) & (F.col("month") < F.lit(period[1]).cast("date")))
+    found = drift.psi_of_sketches(months(baseline), months(current), ["symbol", "feature"])
+    return found.withColumn("status", drift.drift_status(F.col("psi")))
+
+
+def feature_drift_from_sketches(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """The comparison of ``drift_monitor`` by sketches, which are kept under ``sketch_dir`` for further periods."""
+    sketch_dir = sketch_dir or run_dir(spark, "month_sketches")
+    store_sketches(spark, data_dir, sketch_dir)
+    return compare_periods(spark, sketch_dir, BASELINE, CURRENT)
+
+
 def drift_monitor(spark: SparkSession, data_dir: str, history_dir: str | None = None, run_ts: str = CURRENT[1]) -> DataFrame:
     """Compare both periods, add the result with its run time to the table ``drift_history``, and return it.
 
