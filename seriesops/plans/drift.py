@@ -144,18 +144,18 @@ def feature_drift_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views under their names.
-# ``_psi_sql`` spells out the PSI steps once; each constant below plugs in its baseline and
+# ``psi_sql`` spells out the PSI steps once; each constant below plugs in its baseline and
 # current values.
 
 _PROBS = "[0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]::DOUBLE[]"
 
 
-def _psi_sql(values: str, base: str, cur: str, keys: list[str], by: list[str], select: str) -> str:
+def psi_sql(values: str, base: str, cur: str, keys: list[str], by: list[str], select: str, more: str = "") -> str:
     k = ", ".join(keys)
     kb = ", ".join(keys + by)
     in_range = "x >= edges[1] AND x <= edges[-1]"
     bucket = "least(len(list_filter(edges, lambda e: e <= x)), len(edges) - 1) - 1"
-    return f"""WITH{CLEAN_BARS_CTE},
+    return f"""WITH{CLEAN_BARS_CTE}{"," + more if more else ""},
 vals AS ({values}),
 base AS ({base}),
 cur AS ({cur}),
@@ -190,10 +190,10 @@ _DAILY_CLOSES = "SELECT symbol, bar_ts, close AS x FROM clean WHERE bar_interval
 _CLOSE_BASE = f"SELECT symbol, x FROM vals WHERE {_period(*BASELINE)}"
 _CLOSE_CUR = f"SELECT symbol, x FROM vals WHERE {_period(*CURRENT)}"
 
-QUANTILE_EDGES_SQL = _psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [],
+QUANTILE_EDGES_SQL = psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [],
                               "SELECT symbol, edges FROM edges")
 
-BUCKET_SHARES_SQL = _psi_sql(
+BUCKET_SHARES_SQL = psi_sql(
     _DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [],
     "SELECT symbol, 'baseline' AS side, bucket::INT AS bucket, n, b AS share FROM bs "
     "UNION ALL SELECT symbol, 'current', bucket::INT, coalesce(cb.n, 0), "
@@ -201,9 +201,9 @@ BUCKET_SHARES_SQL = _psi_sql(
     "FROM bins LEFT JOIN ct USING (symbol) LEFT JOIN cb USING (symbol, bucket)",
 )
 
-PSI_SQL = _psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [], "SELECT symbol, psi FROM st")
+PSI_SQL = psi_sql(_DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [], "SELECT symbol, psi FROM st")
 
-DRIFT_REPORT_SQL = _psi_sql(
+DRIFT_REPORT_SQL = psi_sql(
     _DAILY_CLOSES, _CLOSE_BASE, _CLOSE_CUR, ["symbol"], [],
     "SELECT symbol, psi, status, printf('Feature=Close; PSI=%.4f; status=%s.', psi, status) AS line FROM st",
 )
@@ -214,7 +214,7 @@ _POOLED = (
     "UNION ALL SELECT 'adj_close', bar_ts, adj_close FROM clean WHERE bar_interval = '1d' "
     "UNION ALL SELECT 'volume', bar_ts, volume::DOUBLE FROM clean WHERE bar_interval = '1d'"
 )
-DETECT_DRIFT_SQL = _psi_sql(
+DETECT_DRIFT_SQL = psi_sql(
     _POOLED,
     f"SELECT feature, x FROM vals WHERE x IS NOT NULL AND NOT isnan(x) AND {_period(*BASELINE)}",
     f"SELECT feature, x FROM vals WHERE x IS NOT NULL AND NOT isnan(x) AND {_period(*CURRENT)}",
@@ -231,21 +231,21 @@ WHERE f.x IS NOT NULL AND NOT isnan(f.x)
 """
 _FEATURE_SELECT = "SELECT symbol, feature, psi, status, n_baseline, n_current, n_out_of_range FROM st"
 
-DRIFT_MONITOR_SQL = _psi_sql(
+DRIFT_MONITOR_SQL = psi_sql(
     _SERIES_VALUES,
     f"SELECT symbol, feature, x FROM vals WHERE {_period(*BASELINE)}",
     f"SELECT symbol, feature, x FROM vals WHERE {_period(*CURRENT)}",
     ["symbol", "feature"], [], _FEATURE_SELECT,
 )
 
-FEATURE_DRIFT_BY_SERIES_SQL = _psi_sql(
+FEATURE_DRIFT_BY_SERIES_SQL = psi_sql(
     _SERIES_VALUES,
     f"SELECT symbol, feature, x FROM vals WHERE {_period(*ROLLING_BASELINE)}",
     f"SELECT symbol, feature, x FROM vals WHERE {_period(*LATEST_QUARTER)}",
     ["symbol", "feature"], [], _FEATURE_SELECT,
 )
 
-DRIFT_BY_MONTH_SQL = _psi_sql(
+DRIFT_BY_MONTH_SQL = psi_sql(
     "SELECT 0 AS k, bar_ts, close AS x FROM clean WHERE symbol = 'ZNX-USD' AND bar_interval = '1m'",
     f"SELECT k, x FROM vals WHERE {_period('2005-01-01', '2006-01-01')}",
     "SELECT k, date_trunc('month', bar_ts AT TIME ZONE 'UTC')::DATE AS month, x FROM vals "

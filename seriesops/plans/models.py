@@ -16,6 +16,7 @@ from seriesops.session import run_dir
 from seriesops.sources.bars import read_declared
 
 TEST_RATIO = 0.8
+SPLIT_LEN = "split_len"
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,11 @@ def parse_body(body: str = "body"):
     return F.coalesce(bad, F.lit(True)), windows
 
 
-def score_requests(requests: DataFrame, model_versions: DataFrame, model_aliases: DataFrame) -> DataFrame:
-    """One row per window of each request (or one error row), scored by the version the
-    latest-model alias named when the request arrived.
+def request_windows(requests: DataFrame, model_versions: DataFrame, model_aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows of readable requests beside the version that serves them, and an error row for every other request.
 
-    Errors, first that applies: 'bad_body', 'empty', 'no_model', then per window 'wrong_length'.
+    That is the version the latest-model alias named when the request arrived. Errors, first that applies: 'bad_body',
+    'empty', 'no_model'. Windows are of any length.
     """
     reqs = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", "model_name", "body")
     bad, windows = parse_body("body")
@@ -93,6 +94,16 @@ def score_requests(requests: DataFrame, model_versions: DataFrame, model_aliases
         "request_id", "model_name", "model_version", "model_version_id", "seq_len",
         F.posexplode("_windows").alias("seq_index", "sequence"),
     )
+    return windows_df, failed
+
+
+def score_requests(requests: DataFrame, model_versions: DataFrame, model_aliases: DataFrame) -> DataFrame:
+    """One row per window of each request (or one error row), scored by the version the
+    latest-model alias named when the request arrived.
+
+    Errors are those of ``request_windows``, then per window 'wrong_length'.
+    """
+    windows_df, failed = request_windows(requests, model_versions, model_aliases)
     models = model_versions.where(registry.loadable(F.col("weights")))
     scored = forecast.predict_windows(windows_df, models, "model_version_id", "sequence")
     good = scored.select(
@@ -132,26 +143,31 @@ def model_series(spark: SparkSession, data_dir: str, models: DataFrame) -> DataF
 
     One row per (model_version_id, bar) with the model's scaler and window length.
     """
-    meta = models.select("model_version_id", "model_name", "version", "symbol", "seq_len", "data_min", "data_max")
+    meta = models.select("model_version_id", "model_name", "version", "symbol", "seq_len", "data_min", "data_max",
+                         *[c for c in models.columns if c == SPLIT_LEN])
     return symbol_closes(spark, data_dir).join(meta, "symbol")
 
 
 def model_windows(spark: SparkSession, data_dir: str, models: DataFrame, max_len: int) -> DataFrame:
-    """Windows of each model's own length over its series, scaled with its own scaler, split 80/20."""
+    """Windows of each model's own length over its series, scaled with its own scaler, split 80/20.
+
+    Models that are to share one split name the window length it is counted for in a column ``split_len``.
+    """
     rows = model_series(spark, data_dir, models)
+    split_len = SPLIT_LEN if SPLIT_LEN in models.columns else "seq_len"
     positioned = with_position(rows, ["model_version_id"], "bar_ts")
     scaled = positioned.withColumn("scaled", series.scale_expr(F.col("close"), F.col("data_min"), F.col("data_max")))
     looked = with_lookback(scaled, ["model_version_id"], "pos", "scaled", max_len, "_seq", partial=True)
     windows = looked.where(F.col("pos") >= F.col("seq_len")).withColumn(
         "sequence", F.slice("_seq", F.size("_seq") - F.col("seq_len") + 1, F.col("seq_len"))
     )
-    sizes = rows.groupBy("model_version_id", "seq_len").agg(F.count(F.lit(1)).alias("n")).select(
-        "model_version_id", (F.col("n") - F.col("seq_len")).alias("m"),
-        F.floor((F.col("n") - F.col("seq_len")) * F.lit(TEST_RATIO)).cast("long").alias("n_train"),
+    sizes = rows.groupBy("model_version_id", F.col(split_len).alias("_len")).agg(F.count(F.lit(1)).alias("n")).select(
+        "model_version_id", (F.col("n") - F.col("_len")).alias("m"),
+        F.floor((F.col("n") - F.col("_len")) * F.lit(TEST_RATIO)).cast("long").alias("n_train"),
     )
     ok = sizes.where((F.col("m") > 0) & (F.col("n_train") > 0) & (F.col("n_train") < F.col("m")))
     return windows.join(ok, "model_version_id", "inner").withColumn(
-        "dataset", F.when(F.col("pos") - F.col("seq_len") < F.col("n_train"), "train").otherwise("test")
+        "dataset", F.when(F.col("pos") - F.col(split_len) < F.col("n_train"), "train").otherwise("test")
     )
 
 

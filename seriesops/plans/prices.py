@@ -188,6 +188,19 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
+
+def daily_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of everything delivered by the minute, so that such pairs can join the daily jobs."""
+    minutes = clean_bars(spark, data_dir).where(F.col("bar_interval") == "1m")
+    return bars_src.roll_up_daily(minutes)
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in listed symbols' daily bars, which windows would silently close over."""
+    daily = raw_bars(spark, data_dir).where(F.col("bar_interval") == "1d")
+    return bars_src.missing_days(daily, bars_src.read_listings(spark, path(data_dir, "listings")))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # Each one states what the job of the same name returns; tests compare the two.
 
@@ -366,3 +379,28 @@ SELECT r.vendor, r.month, r.n_rows, r.n_invalid, r.n_rows - c.n_records AS n_cop
        coalesce(sup.n_superseded, 0) AS n_superseded, c.avg_lateness_hours, c.max_lateness_hours
 FROM r LEFT JOIN c USING (vendor, month) LEFT JOIN sup USING (vendor, month)
 """
+
+DAILY_FROM_MINUTES_SQL = "WITH" + CLEAN_BARS_CTE + """
+SELECT symbol, (bar_ts AT TIME ZONE 'UTC')::DATE AS trade_date,
+       arg_min(open, bar_ts) FILTER (WHERE open IS NOT NULL AND NOT isnan(open)) AS open,
+       max(high) FILTER (WHERE NOT isnan(high)) AS high, min(low) FILTER (WHERE NOT isnan(low)) AS low,
+       arg_max(close, bar_ts) AS close, sum(volume)::BIGINT AS volume, count(*) AS n_minutes
+FROM clean WHERE bar_interval = '1m' GROUP BY ALL
+"""
+
+MISSING_TRADING_DAYS_SQL = """
+WITH daily AS (
+  SELECT b.symbol, exchange, listed_on, delisted_on, (bar_ts AT TIME ZONE 'UTC')::DATE AS day,
+         coalesce(close > 0 AND NOT isnan(close), false) AS valid
+  FROM bars b JOIN listings l ON b.symbol = l.symbol WHERE bar_interval = '1d' AND bar_ts IS NOT NULL
+),
+expected AS (
+  SELECT s.symbol, c.day, (SELECT bool_or(valid) FROM daily d WHERE d.symbol = s.symbol AND d.day = c.day) AS valid
+  FROM (SELECT DISTINCT symbol, exchange, listed_on, delisted_on FROM daily) s
+  JOIN (SELECT DISTINCT exchange, day FROM daily) c ON s.exchange = c.exchange
+  WHERE c.day >= listed_on AND (delisted_on IS NULL OR c.day < delisted_on)
+),
+gaps AS (SELECT *, count(*) FILTER (WHERE valid) OVER (PARTITION BY symbol ORDER BY day) AS gap FROM expected)
+SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, count(valid) AS n_rejected
+FROM gaps WHERE NOT coalesce(valid, false) GROUP BY symbol, gap
+"""

@@ -210,6 +210,33 @@ def evaluate_golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.keyword_hit_rate(scored, "expected_keywords", "answer")
 
 
+def golden_context_recall(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
+    """Expected keywords found in the first 1 to ``depth`` documents retrieved for the evaluation questions."""
+    items = documents.read_golden_table(spark, path(data_dir, "golden_items"))
+    postings, vocab = kb_index(spark, data_dir)
+    hits = retrieval.top_k(retrieval.cosine_scores(items, postings, vocab, "item_id", F.col("question")), "item_id", depth)
+    return retrieval.recall_by_depth(items, hits, kb_docs(spark, data_dir), "item_id", "expected_keywords", depth)
+
+
+def answer_blocking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose wording makes the output guard refuse answers, with the accepted questions each one silences.
+
+    ``n_sole`` counts the questions that rewording this document alone would free.
+    """
+    docs = kb_docs(spark, data_dir)
+    blocked = F.lit(False)
+    for column in ("doc_id", "title", "content", "source"):
+        blocked = blocked | has_blocked_pattern(F.col(column))
+    blocking = docs.where(blocked).select("doc_id", "source")
+    postings, vocab = kb_index(spark, data_dir)
+    accepted = answers.screen_inputs(questions(spark, data_dir)).where("accepted")
+    hits = retrieval.top_k(retrieval.cosine_scores(accepted, postings, vocab, "question_id", F.col("question")), "question_id")
+    silenced = hits.join(blocking, "doc_id", "left_semi").groupBy("question_id").agg(F.collect_list("doc_id").alias("docs"))
+    counts = silenced.select((F.size("docs") == 1).alias("sole"), F.explode("docs").alias("doc_id")).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_questions"), F.count_if("sole").alias("n_sole"))
+    return blocking.join(counts, "doc_id", "left").select("doc_id", "source", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_questions", "n_sole")])
+
+
 # Expected-result SQL (DuckDB dialect, RE2 regular expressions) over the raw tables registered as
 # views under their names. RE2's ``(?i)`` folds Unicode case and its ``.`` stops only at '\n'.
 
@@ -294,7 +321,7 @@ post AS (
 )"""
 
 
-def _scores_cte(queries: str, qid: str, text: str) -> str:
+def _scores_cte(queries: str, qid: str, text: str, k: int = 3) -> str:
     return f""",
 qt AS (SELECT {qid}, regexp_extract_all(lower(coalesce({text}, '')), '[\\pL\\pN_]{{2,}}') AS t FROM {queries}),
 qterms AS (SELECT {qid}, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM qt),
@@ -305,7 +332,7 @@ scores AS (
 ),
 ranked AS (
   SELECT {qid}, row_number() OVER (PARTITION BY {qid} ORDER BY round(score, 12) DESC, doc_id DESC)::INT AS rank, doc_id, score
-  FROM scores QUALIFY rank <= 3
+  FROM scores QUALIFY rank <= {k}
 )"""
 
 
@@ -319,3 +346,20 @@ SELECT q.question_id, coalesce(list_sort(list_distinct(list(d.source) FILTER (WH
 FROM q LEFT JOIN ranked USING (question_id) LEFT JOIN docs d USING (doc_id)
 GROUP BY q.question_id
 """
+
+GOLDEN_CONTEXT_RECALL_SQL = _TFIDF_CTE + _scores_cte("golden_items", "item_id", "question", 10) + """,
+keywords AS (SELECT item_id, unnest(expected_keywords) AS keyword FROM golden_items),
+firsts AS (
+  SELECT item_id, keyword, (SELECT min(rank) FROM ranked JOIN docs USING (doc_id) WHERE ranked.item_id = k.item_id AND (
+           contains(lower(title), lower(keyword)) OR contains(lower(content), lower(keyword)) OR contains(lower(source), lower(keyword)))) AS first
+  FROM keywords k
+)
+SELECT depth::INT AS depth, (SELECT count(*) FROM firsts) AS n_keywords, (SELECT count(*) FROM firsts WHERE first <= depth) AS n_hits,
+       (SELECT coalesce(count(*) FILTER (WHERE first <= depth) / nullif(count(*), 0), 0.0) FROM firsts) AS hit_rate
+FROM range(1, 11) t(depth)
+"""
+ANSWER_BLOCKING_DOCUMENTS_SQL = _TFIDF_CTE + _scores_cte("(SELECT * FROM s WHERE reject_reason IS NULL)", "question_id", "question") + f""",
+blocking AS (SELECT doc_id, source FROM docs WHERE {" OR ".join(f"coalesce(regexp_matches({c}, '{_BLOCKED}'), false)" for c in ("doc_id", "title", "content", "source"))}),
+silenced AS (SELECT question_id, doc_id, count(*) OVER (PARTITION BY question_id) AS n FROM ranked JOIN blocking USING (doc_id))
+SELECT doc_id, source, count(n) AS n_questions, count(*) FILTER (WHERE n = 1) AS n_sole FROM blocking LEFT JOIN silenced USING (doc_id) GROUP BY ALL
+"""

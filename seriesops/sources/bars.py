@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesops.functions.timecols import utc_ts
+from seriesops.functions.timecols import utc_date, utc_ts
 from seriesops.sources import versioned
 
 BAR_KEY = ["symbol", "bar_interval", "bar_ts"]
@@ -145,6 +145,40 @@ def land_bars(bars: DataFrame) -> DataFrame:
     return landed.select(*BAR_KEY, *[c for c in BAR_COLUMNS if c not in BAR_KEY])
 
 
+def roll_up_daily(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC ``trade_date`` from clean bars within the day, with ``n_minutes``, their number.
+
+    Null and NaN values are skipped; a column without any other value that day is null. Days without bars give no row.
+    """
+    known = lambda c: F.when(~F.isnan(c), F.col(c))
+    at = lambda c: F.when(known(c).isNotNull(), F.col("bar_ts"))
+    return bars.groupBy("symbol", utc_date("bar_ts").alias("trade_date")).agg(
+        F.min_by("open", at("open")).alias("open"), F.max(known("high")).alias("high"), F.min(known("low")).alias("low"),
+        F.max_by("close", "bar_ts").alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_minutes"),
+    )
+
+
+def missing_days(daily: DataFrame, listings: DataFrame) -> DataFrame:
+    """Gaps in the daily bars of listed symbols: first_day, last_day, n_days, and n_rejected days whose bars were all invalid.
+
+    ``daily`` holds raw rows. A symbol is expected to trade on every day, from its listing to its delisting, on which any
+    symbol of its exchange has a row. A gap is a run of expected days without a valid bar. Symbols without rows or without
+    a listing give none. Only the days of an exchange and the missing days of a symbol are ever numbered in one task.
+    """
+    days = daily.groupBy("symbol", utc_date("bar_ts").alias("day")).agg(F.max(bar_reject_reason().isNull()).alias("valid")).where(
+        F.col("symbol").isNotNull() & F.col("day").isNotNull())
+    listed = days.join(listings.select("symbol", "exchange", "listed_on", "delisted_on"), "symbol")
+    calendar = listed.select("exchange", "day").distinct().withColumn("number", F.row_number().over(Window.partitionBy("exchange").orderBy("day")))
+    spans = listed.select("symbol", "exchange", "listed_on", "delisted_on").distinct()
+    expected = spans.join(calendar, "exchange").where((F.col("day") >= F.col("listed_on")) & (F.col("delisted_on").isNull() | (F.col("day") < F.col("delisted_on"))))
+    missing = expected.join(days, ["symbol", "day"], "left").where(~F.coalesce("valid", F.lit(False)))
+    # Within a gap, the day's number on the exchange and among the symbol's missing days grow alike.
+    run = F.col("number") - F.row_number().over(Window.partitionBy("symbol").orderBy("number"))
+    return missing.withColumn("run", run).groupBy("symbol", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days"), F.count("valid").alias("n_rejected"),
+    ).drop("run")
+
+
 def land_increment(current: DataFrame | None, new_raw: DataFrame) -> DataFrame:
     """Fold newly arrived raw bars into an existing clean table.
 

@@ -26,6 +26,8 @@ CASES = [
     ("max_drawdown", prices.max_drawdown, prices.MAX_DRAWDOWN_SQL),
     ("risk_report", prices.risk_report, prices.RISK_REPORT_SQL),
     ("vendor_quality", prices.vendor_quality, prices.VENDOR_QUALITY_SQL),
+    ("daily_from_minutes", prices.daily_from_minutes, prices.DAILY_FROM_MINUTES_SQL),
+    ("missing_trading_days", prices.missing_trading_days, prices.MISSING_TRADING_DAYS_SQL),
 ]
 
 

@@ -20,6 +20,8 @@ CASES = [
     ("retrieve_top_k", qa.retrieve_top_k, qa.RETRIEVE_TOP_K_SQL),
     ("retrieve_for_benchmark", qa.retrieve_for_benchmark, qa.RETRIEVE_FOR_BENCHMARK_SQL),
     ("answer_sources", qa.answer_sources, qa.ANSWER_SOURCES_SQL),
+    ("golden_context_recall", qa.golden_context_recall, qa.GOLDEN_CONTEXT_RECALL_SQL),
+    ("answer_blocking_documents", qa.answer_blocking_documents, qa.ANSWER_BLOCKING_DOCUMENTS_SQL),
 ]
 
 
