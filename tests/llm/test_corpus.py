@@ -79,6 +79,26 @@ def test_repeated_runs_of_lines_go(docs, texts):
     assert len(got) == len(texts) and got[37]["text"] == "" and got[39]["text"] is None and got[0]["id"] == "other"
 
 
+def test_deleted_lines_equal_brute_force(spark):
+    """Invented texts of few different lines, one of which is most common; extra columns have awkward names."""
+    rng = random.Random(8)
+    pool = ["", " ", *[f"{c} {c}" for c in "abcdefgh"], *[" ".join(f"{c}{i}" for i in range(n)) for c, n in zip("pqrst", (20, 30, 49, 50, 80))]]
+    texts = ["\n".join(rng.choices(pool, [9, 2, 20, *[2] * (len(pool) - 3)], k=rng.randint(1, 12))) for _ in range(120)]
+    n_words, seen, gone = (lambda x: len(x.split())), {}, {}
+    for i, text in enumerate(texts):
+        own = text.split("\n")
+        for at in range(len(own)):
+            for size in (1, 2, 3):
+                run = own[at : at + size]
+                counts = {1: n_words(run[0]) >= 50, 2: all(map(n_words, run)) and sum(map(n_words, run)) >= 50, 3: any(map(n_words, run))}[size]
+                if len(run) == size and counts and seen.setdefault(tuple(run), (i, at)) != (i, at):
+                    gone.setdefault(i, set()).update(range(at, at + size))
+    want = ["\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone.get(i, ())) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)], "doc_id long, text string, marks string, id long")
+    got = lines.remove_repeated_lines(docs)
+    assert got.columns == docs.columns and [r["text"] for r in got.orderBy("doc_id").collect()] == want and len(gone) > 40
+
+
 def test_two_repeated_lines_go_if_they_are_long_together(spark):
     """Invented lines of 30 to 49 words, none of which is long enough alone."""
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
