@@ -8,6 +8,7 @@ labels the text. Short phrases that name a licence count wherever they stand in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,7 +22,7 @@ from seriesops.session import ship_package
 
 #: Phrases that name a licence by themselves.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-#: Sentences of public licence notices.
+#: Sentences by which public licence notices are known, then whole notices. Names and years are left out.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -30,6 +31,70 @@ TEMPLATES = [
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("mit", """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("apache", """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License."""),
+    ("gpl", """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
+published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program."""),
+    ("bsd", """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""),
+    ("isc", """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("zlib", """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any
+damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use
+this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution."""),
 ]
 #: Words in a match that can be chained, words between two matches of a chain at most, share of a template to cover.
 LONG, GAP, COVERED = 4, 8, 0.6
@@ -96,7 +161,7 @@ class Scanner:
     """Finds phrases and template spans in blocks of texts."""
 
     def __init__(self, phrases: Sequence[tuple[str, str]] = PHRASES, templates: Sequence[tuple[str, str]] = TEMPLATES):
-        texts = [t.lower().split() for _, t in [*phrases, *templates]]
+        texts = [re.findall("[0-9a-z]+", t.lower()) for _, t in [*phrases, *templates]]
         self.labels, self.n_phrases, self.sizes = [x for x, _ in [*phrases, *templates]], len(phrases), [len(t) for t in texts]
         words = sorted({w for t in texts for w in t})
         data = " ".join(words).encode()
@@ -140,9 +205,12 @@ class Scanner:
                 if length >= size and self._is_phrase(state, p):
                     out.append((self.labels[p], start + i + 1 - size, start + i + 1, 1.0, True))
             if length >= LONG and (i + 1 == len(steps) or steps[i + 1][1] <= length):
+                places: dict[int, list[int]] = {}
                 for t, end in sorted(ends):
                     if t >= self.n_phrases:
-                        self._chain(chains, out, t, start + i + 1 - length, end - length, length)
+                        places.setdefault(t, []).append(end - length)
+                for t, own in places.items():
+                    self._chain(chains, out, t, start + i + 1 - length, own, length)
 
     def _is_phrase(self, state: int, phrase: int) -> bool:
         """Whether a run of the state ends with the phrase: the phrase's own state is the state or up its links."""
@@ -152,18 +220,18 @@ class Scanner:
             state = self.automaton.link[state]
         return False
 
-    def _chain(self, chains: dict[int, list[int]], out: list, t: int, at: int, place: int, length: int) -> None:
-        """Add a match to its template's open chain, or close that and begin a new one."""
-        chain = chains.get(t)
-        if chain and (at < chain[1] or at > chain[1] + GAP or place < chain[2]):
-            if at < chain[1] and length <= chain[3]:
+    def _chain(self, chains: dict[int, list[int]], out: list, t: int, at: int, places: list[int], length: int) -> None:
+        """Add a match, which stands in its template at all ``places``, to the template's open chain, or close that and begin a new one."""
+        if chain := chains.get(t):
+            known = max(0, chain[1] - at)  # first words that the chain has already
+            ahead = [p for p in places if p + known >= chain[2]]
+            if ahead and at <= chain[1] + GAP:
+                chain[1:] = [at + length, ahead[0] + length, chain[3] + length - known]
+                return
+            if known and length <= chain[3]:
                 return
             self._close(chains, out, t)
-            chain = None
-        if chain:
-            chain[1:] = [at + length, place + length, chain[3] + length]
-        else:
-            chains[t] = [at, at + length, place + length, length]
+        chains[t] = [at, at + length, places[0] + length, length]
 
     def _close(self, chains: dict[int, list[int]], out: list, only: int | None) -> None:
         for t in [only] if only is not None else list(chains):
