@@ -33,6 +33,8 @@ COSINE, COVERED, ANSWER_WORDS, ANSWERED = 0.6, 0.7, 5, 0.6
 ASKED = 3 * RANK // 2
 #: First words of an item that make a candidate of any place that has them in a row.
 LEAD = 8
+#: Words that an item needs. Fewer stand in ordinary texts by chance: a one-word item would be in every text with that word.
+LEAST_WORDS = 8
 
 
 def common_words(item: list[int], text: list[int]) -> int:
@@ -244,7 +246,8 @@ def _leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``id``, ``item_id``, ``cosine`` and ``covered`` (share of the item's words) of every leak, once for each pair.
 
-    Null and empty texts hold nothing, and items without words are in nothing. The benchmark is read by the driver,
+    Null and empty texts hold nothing. Items of fewer than ``LEAST_WORDS`` words are not searched for, as they stand in
+    ordinary texts by chance; join short questions with their answers. The benchmark is read by the driver,
     as benchmarks are written by hand, and searched for in as many passes as its length takes.
     """
     spark = docs.sparkSession
@@ -252,6 +255,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(F.col("text").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]"))
     items = [tuple(r) for r in asked.distinct().orderBy("item", "text").collect()]
+    if items:
+        items = [x for x, n in zip(items, np.diff(_words(items).first).tolist()) if n >= LEAST_WORDS]
     found = spark.createDataFrame([], "id long, item_id long, cosine double, covered double")
     for group in passes(items):
         found = found.unionAll(_leaks(texts, group))

@@ -141,6 +141,20 @@ def test_tokens_equal_the_tokenizers_library(docs, texts):
         assert r["n_tokens"] == len(want) and r["decoded"] == known.decode(want, skip_special_tokens=False)
 
 
+def test_whole_licence_texts_are_covered(spark):
+    """Whole notices, also with other names, a changed word, long texts around them and twice in one text; extra columns and repeated rows."""
+    rng = random.Random(2)
+    noise = lambda n: " ".join(rng.choices(["copy", "of", "the", "software", "is", "in", "any", "blue"], k=n))
+    whole = licences.TEMPLATES[-6:]
+    rows = [(label, 1, f"{noise(30)}\nCopyright 2020 Jo\n{text} {noise(9)}") for label, text in whole]
+    rows += [(label, 1, text.replace(" any ", " some ").replace(",", " ,")) for label, text in whole]
+    rows += [("mit", 2, f"{whole[0][1]} {noise(60_000)} {whole[0][1]}"), rows[0], ("", 0, noise(500)), ("", 0, "")]
+    docs = spark.createDataFrame([(i, *r, "x") for i, r in enumerate(rows)], "doc_id long, label string, copies int, text string, spans string")
+    for r, (label, copies, text) in zip(licences.licence_spans(docs).orderBy("id").collect(), rows):
+        found = [s for s in r["spans"] if s["covered"] > 0.8 and s["end"] - s["start"] > 60]
+        assert [s["label"] for s in found] == [label] * copies and r["n_words"] == len(re.findall("[0-9A-Za-z]+", text))
+
+
 def test_licence_phrases_and_quoted_notices(spark):
     rows = ["The MIT-License and mit license; Apache\nLicense", "redistribution and use in source and binary forms, with or without modification, are permitted", "a general public", None]
     got = [tuple(r["spans"]) for r in licences.licence_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("id").collect()]
@@ -201,6 +215,14 @@ def test_leaked_and_altered_items_are_found(spark, texts):
     assert {(r["id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 3)}
 
 
+def test_very_short_items_delete_nothing(spark):
+    """Made-up items of one and two words beside a real question with its answer."""
+    long = "which river runs past the old mill the answer is the grey river"
+    docs = spark.createDataFrame([(1, "the mill stands by the river"), (2, f"so {long} indeed"), (3, None)], "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, spark.createDataFrame([(1, "the"), (2, "the river"), (3, long)], "item_id long, text string"))
+    assert [(r["id"], r["item_id"]) for r in found.collect()] == [(2, 3)]
+
+
 def test_verbatim_items_of_a_large_benchmark_are_found(spark):
     """Made-up texts of words as unequally common as in a language; each holds one of 2,000 items word for word."""
     rng = np.random.default_rng(11)
