@@ -1,5 +1,7 @@
 """The NumPy LSTM kernel: gradients, shapes, repeatability and learning on a sine wave."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -53,3 +55,14 @@ def test_seeded_fit_is_repeatable_and_beats_the_mean():
     pred = lstm.predict(a.weights, x[cut:])
     assert np.mean((pred - y[cut:]) ** 2) < np.var(y[cut:])
     assert a.val_loss[a.best_epoch - 1] == min(a.val_loss)
+
+
+def test_memory_of_predictions_does_not_grow_with_the_windows():
+    weights = lstm.init_weights(50, np.random.default_rng(1))
+    windows = np.random.default_rng(2).random((4096, 60))
+    tracemalloc.start()
+    got = lstm.predict(weights, windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    assert np.allclose(got[:40], lstm.predict(weights, windows[:40]))
