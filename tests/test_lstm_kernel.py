@@ -66,3 +66,14 @@ def test_memory_of_predictions_does_not_grow_with_the_windows():
     tracemalloc.stop()
     assert peak < 200e6
     assert np.allclose(got[:40], lstm.predict(weights, windows[:40]))
+
+
+def test_predictions_hold_the_gates_of_one_step_only():
+    weights = lstm.init_weights(50, np.random.default_rng(1))
+    windows = np.random.default_rng(2).random((256, 60))
+    tracemalloc.start()
+    lstm.predict(weights, windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    every_gate = 60 * 256 * 4 * 50 * 8
+    assert peak < 2 * every_gate
